@@ -46,11 +46,18 @@ def _range_bucket(df: DataFrame, order_col: str) -> tuple[DataFrame, int]:
     values = [r[0] for r in sample]
     step = max(1, len(values) // n_buckets)
     bounds = values[step::step][: n_buckets - 1]
-    bounds_arr = F.array(*[F.lit(b) for b in bounds])
+    bounds_arr = F.array(*[_literal(b) for b in bounds])
     bucket = F.size(F.filter(bounds_arr, lambda b: b <= F.col(order_col)))
     return df.withColumn("_bucket", bucket), len(bounds) + 1
 
 
+def _literal(value) -> Column:
+    """Literal for a sampled boundary; struct keys become struct literals."""
+    if hasattr(value, "asDict"):
+        return F.struct(*[_literal(v).alias(k) for k, v in value.asDict().items()])
+    return F.lit(value)
+
+
 def dense_index(df: DataFrame, order_col: str, out_col: str, start: int = 1) -> DataFrame:
     """Number the rows of ``df`` by ascending ``order_col`` (values must be distinct).
 
@@ -73,12 +80,45 @@ def dense_index(df: DataFrame, order_col: str, out_col: str, start: int = 1) ->
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` treating nulls as equal; key columns appear once, coalesced."""
+    """Join on ``keys`` treating nulls as equal; key columns appear once, coalesced.
+
+    Right-side keys are renamed first, so joining two frames derived from the
+    same source stays unambiguous.
+    """
+    r = right
+    for k in keys:
+        r = r.withColumnRenamed(k, f"_r_{k}")
     cond = None
     for k in keys:
-        c = left[k].eqNullSafe(right[k])
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
         cond = c if cond is None else cond & c
-    joined = left.join(right, cond, how)
-    keep = [F.coalesce(left[k], right[k]).alias(k) for k in keys]
-    rest = [left[c] for c in left.columns if c not in keys] + [right[c] for c in right.columns if c not in keys]
+    joined = left.join(r, cond, how)
+    keep = [F.coalesce(F.col(k), F.col(f"_r_{k}")).alias(k) for k in keys]
+    rest = [c for c in left.columns if c not in keys] + [c for c in right.columns if c not in keys]
     return joined.select(*keep, *rest)
+
+
+
+def global_rank(df: DataFrame, keys: Sequence[tuple[Column, bool]], out_col: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """1-based position of every row in one global order, without a single-task window.
+
+    ``keys`` are ``(expression, descending)`` pairs forming a total order
+    (end in a unique key); descending keys must be numeric.  Small inputs use
+    one ordered window; large ones are cut into range buckets numbered
+    independently and shifted by the counts of the buckets before them.
+    """
+    order = [k.desc() if d else k.asc() for k, d in keys]
+    n = df.count()
+    if n <= rows_per_bucket:
+        # Small enough for one ordered partition: the plain window is the cheapest plan.
+        return df.withColumn(out_col, F.row_number().over(Window.orderBy(*order)))
+    fields = [(-k if d else k).alias(f"_k{i}") for i, (k, d) in enumerate(keys)]
+    keyed = df.withColumn("_key", F.struct(*fields))
+    bucketed, _ = _range_bucket(keyed, "_key")
+    w = Window.partitionBy("_bucket").orderBy("_key")
+    local = bucketed.withColumn("_local", F.row_number().over(w))
+    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.withColumn(
+        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).select("_bucket", "_offset")
+    return local.join(offsets, "_bucket").withColumn(out_col, F.col("_local") + F.col("_offset")).drop("_bucket", "_local", "_offset", "_key")
