@@ -26,3 +26,10 @@ def shared_dir(spark: SparkSession) -> str:
 def new_table_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, spark: SparkSession | None = None):
+    """Cut lineage with a reliable checkpoint in the shared folder (survives executor loss)."""
+    spark = spark or df.sparkSession
+    shared_dir(spark)
+    return df.checkpoint(eager=True)
