@@ -24,6 +24,7 @@ from vireo.functions.time import ts_lit
 from vireo.operators.relational import dense_index, top_k_per_group
 from vireo.sources.catalog import read_catalog, typed_catalog
 from vireo.sources.playlog import read_play_log, typed_play_events, with_play_fields
+from vireo.sources.workspace import materialize
 
 # A play is an impression when it lasted longer than a minute.
 IMPRESSION_MS = 60_000
@@ -101,18 +102,41 @@ def _impression_flag():
 
 # ---------------------------------------------------------------- labels and popularity
 
-def impression_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per split, user and catalogued item: impressions and a 0/1 label."""
+def _split_of_event():
     split_col = F.lit(None).cast("string")
     for name, start, end in reversed(SPLITS):
         split_col = F.when(_in_window(start, end), F.lit(name)).otherwise(split_col)
-    per_pair = (
+    return split_col
+
+
+def play_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One pass over the log: plays and impressions per (split, user, hour, item).
+
+    Labels, seeds and popularity all derive from this aggregate, so the log
+    is scanned and shuffled once; the aggregate is far smaller than the log
+    (map-side partial aggregation collapses the hot items and devices).
+    Plays outside every split are dropped; null users are kept for popularity.
+    """
+    return (
         _finished_plays(spark, tables_dir)
-        .filter(F.col("hid").isNotNull())
-        .withColumn("split", split_col)
+        .withColumn("split", _split_of_event())
         .filter(F.col("split").isNotNull())
+        .groupBy("split", "hid", "hour", "vid")
+        .agg(F.count(F.lit(1)).alias("plays"), F.sum(_impression_flag()).cast("bigint").alias("impressions"))
+    )
+
+
+def _counts(spark, tables_dir, counts):
+    return counts if counts is not None else play_counts(spark, tables_dir)
+
+
+def impression_labels(spark: SparkSession, tables_dir: str, counts: DataFrame | None = None) -> DataFrame:
+    """Per split, user and catalogued item: impressions and a 0/1 label."""
+    per_pair = (
+        _counts(spark, tables_dir, counts)
+        .filter(F.col("hid").isNotNull())
         .groupBy("split", "hid", "vid")
-        .agg(F.sum(_impression_flag()).alias("impressions"))
+        .agg(F.sum("impressions").alias("impressions"))
     )
     # One play counts once per catalogued type of its item.
     type_counts = catalog_types(spark, tables_dir).groupBy("vid").agg(F.count(F.lit(1)).alias("n_types"))
@@ -123,14 +147,15 @@ def impression_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def item_popularity_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _selection(counts: DataFrame) -> DataFrame:
+    """Counts of the selection window (it coincides with the training split)."""
+    assert SELECTION_WINDOW == (SPLITS[0][1], SPLITS[0][2])
+    return counts.filter(F.col("split") == SPLITS[0][0])
+
+
+def item_popularity_share(spark: SparkSession, tables_dir: str, counts: DataFrame | None = None) -> DataFrame:
     """Impressions per item in the selection window and its share of its type's impressions."""
-    per_item = (
-        _finished_plays(spark, tables_dir)
-        .filter(_in_window(*SELECTION_WINDOW))
-        .groupBy("vid")
-        .agg(F.sum(_impression_flag()).cast("bigint").alias("vid_impression_count"))
-    )
+    per_item = _selection(_counts(spark, tables_dir, counts)).groupBy("vid").agg(F.sum("impressions").cast("bigint").alias("vid_impression_count"))
     typed = per_item.join(catalog_types(spark, tables_dir), "vid")
     totals = typed.groupBy("videotype").agg(F.sum("vid_impression_count").alias("total_impression_count"))
     return typed.join(totals, "videotype").select(
@@ -140,13 +165,13 @@ def item_popularity_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def user_hour_seeds(spark: SparkSession, tables_dir: str, k: int = SEEDS_PER_USER_HOUR) -> DataFrame:
+def user_hour_seeds(spark: SparkSession, tables_dir: str, k: int = SEEDS_PER_USER_HOUR, counts: DataFrame | None = None) -> DataFrame:
     """Top-k items per (user, hour of day, item type) by impressions in the selection window."""
     per_item = (
-        _finished_plays(spark, tables_dir)
-        .filter(_in_window(*SELECTION_WINDOW) & F.col("hid").isNotNull())
+        _selection(_counts(spark, tables_dir, counts))
+        .filter(F.col("hid").isNotNull())
         .groupBy("hid", "hour", "vid")
-        .agg(F.sum(_impression_flag()).cast("bigint").alias("impression_count"))
+        .agg(F.sum("impressions").cast("bigint").alias("impression_count"))
     )
     typed = per_item.join(catalog_types(spark, tables_dir), "vid")
     ranked = top_k_per_group(typed, ["hid", "hour", "videotype"], [F.desc("impression_count"), F.asc("vid")], k)
@@ -213,7 +238,8 @@ def _vector_parts(spark: SparkSession, tables_dir: str):
         F.coalesce(F.col("s_weight"), F.lit(0)).cast("bigint").alias("s_weight"),
     )
     entries = marked.filter(~F.col("is_sentinel")).select("videotype", "vid", "idx", "weight")
-    return entries, norms
+    # Both feed several joins below: compute them once.
+    return materialize(entries), materialize(norms)
 
 
 def _token_sharing_pairs(entries: DataFrame, norms: DataFrame) -> DataFrame:
@@ -253,7 +279,7 @@ def item_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.groupBy("videotype", "vid", "vid_rec").agg(F.max("dist").alias("dist"))
 
 
-def related_items(spark: SparkSession, tables_dir: str, k: int = RELATED_PER_ITEM) -> DataFrame:
+def related_items(spark: SparkSession, tables_dir: str, k: int = RELATED_PER_ITEM, counts: DataFrame | None = None) -> DataFrame:
     """Per item, the k same-type items with the highest similarity x popularity share.
 
     Two candidate sources, both linear in the output:
@@ -265,10 +291,10 @@ def related_items(spark: SparkSession, tables_dir: str, k: int = RELATED_PER_ITE
        therefore joins only ranks 1 .. k + neighbours (+ a small margin).
     """
     entries, norms = _vector_parts(spark, tables_dir)
-    share = item_popularity_share(spark, tables_dir).filter(F.col("impression_score").isNotNull()).select(
+    share = materialize(item_popularity_share(spark, tables_dir, counts).filter(F.col("impression_score").isNotNull()).select(
         "videotype", F.col("vid").alias("vid_rec"), F.col("impression_score").alias("share")
-    )
-    shared = _token_sharing_pairs(entries, norms).filter(F.col("dist").isNotNull())
+    ))
+    shared = materialize(_token_sharing_pairs(entries, norms).filter(F.col("dist").isNotNull()))
     shared_scored = shared.join(share, ["videotype", "vid_rec"]).select(
         "videotype", "vid", "vid_rec", (F.col("dist") * F.col("share")).alias("rankscore")
     )
@@ -342,8 +368,8 @@ def user_history_features(spark: SparkSession, tables_dir: str, labels: DataFram
 
 def training_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled sample lines '<label> 1:<id>:1 <history>%<hid>_<vid>' for every split."""
-    labels = impression_labels(spark, tables_dir)
-    encoding = item_id_encoding(spark, tables_dir)
+    labels = materialize(impression_labels(spark, tables_dir))
+    encoding = materialize(item_id_encoding(spark, tables_dir))
     history = user_history_features(spark, tables_dir, labels, encoding)
     return (
         labels.join(_ids(encoding, 1, "id1"), "vid")
@@ -361,16 +387,19 @@ def write_training_samples(samples: DataFrame, out_dir: str) -> None:
         samples.filter(F.col("split") == name).select("line").write.mode("overwrite").text(os.path.join(out_dir, name))
 
 
-def recommendation_candidates(spark: SparkSession, tables_dir: str, k: int = CANDIDATES_PER_USER_HOUR) -> DataFrame:
+def recommendation_candidates(spark: SparkSession, tables_dir: str, k: int = CANDIDATES_PER_USER_HOUR, counts: DataFrame | None = None) -> DataFrame:
     """Per (user, hour): up to k related items of the user's seeds, minus movies already seeded."""
-    seeds = user_hour_seeds(spark, tables_dir)
-    related = related_items(spark, tables_dir)
+    counts = counts if counts is not None else materialize(play_counts(spark, tables_dir))
+    seeds = materialize(user_hour_seeds(spark, tables_dir, counts=counts))
+    related = related_items(spark, tables_dir, counts=counts)
     reached = seeds.select("hid", "hour", F.col("vid").alias("seed")).join(
         related.select(F.col("vid").alias("seed"), F.col("vid_rec").alias("vid"), "rankscore"), "seed"
     )
     seeded_movies = seeds.filter(F.col("videotype") == EXCLUDED_SEED_TYPE).select("hid", "hour", "vid")
+    # One shuffle by (user, hour) serves the anti-join, the per-item max and the ranking window.
     best = (
-        reached.join(seeded_movies, ["hid", "hour", "vid"], "left_anti")
+        reached.repartition("hid", "hour")
+        .join(seeded_movies.repartition("hid", "hour"), ["hid", "hour", "vid"], "left_anti")
         .groupBy("hid", "hour", "vid")
         .agg(F.max("rankscore").alias("rankscore"))
     )
@@ -380,9 +409,10 @@ def recommendation_candidates(spark: SparkSession, tables_dir: str, k: int = CAN
 
 def scoring_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unlabelled lines per recommended (user, item), carrying the hours it was recommended for."""
-    candidates = recommendation_candidates(spark, tables_dir)
-    encoding = item_id_encoding(spark, tables_dir)
-    history = user_history_features(spark, tables_dir, encoding=encoding)
+    counts = materialize(play_counts(spark, tables_dir))
+    candidates = recommendation_candidates(spark, tables_dir, counts=counts)
+    encoding = materialize(item_id_encoding(spark, tables_dir))
+    history = user_history_features(spark, tables_dir, impression_labels(spark, tables_dir, counts), encoding)
     pairs = candidates.groupBy("hid", "vid").agg(F.array_sort(F.collect_set("hour")).alias("hours"))
     return (
         pairs.join(_ids(encoding, 1, "id1"), "vid")

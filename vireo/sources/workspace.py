@@ -28,8 +28,13 @@ def new_table_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df, spark: SparkSession | None = None):
-    """Cut lineage with a reliable checkpoint in the shared folder (survives executor loss)."""
+def materialize(df, spark: SparkSession | None = None, name: str = "stage"):
+    """Cut lineage by writing a Parquet table under the shared folder and reading it back.
+
+    The table survives executor loss (unlike cached or locally checkpointed
+    blocks) and is columnar, so later stages read only the columns they use.
+    """
     spark = spark or df.sparkSession
-    shared_dir(spark)
-    return df.checkpoint(eager=True)
+    path = new_table_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
