@@ -175,6 +175,11 @@ def current_states(history: DataFrame) -> DataFrame:
     return history.groupBy("rule_id").agg(F.max_by("state", "tick").alias("state"), F.max("tick").alias("tick"))
 
 
+def alert_current_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The state each active rule ends in, kept to seed the next evaluation run."""
+    return current_states(alert_state_history(spark, tables_dir))
+
+
 def _history(spark, tables_dir):
     return alert_state_history(spark, tables_dir)
 
