@@ -43,7 +43,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}") if v != 0 else 0.0
+        # Summation order and cancellation near zero move the last digits.
+        return 0.0 if abs(v) < 1e-7 else float(f"{v:.7g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):

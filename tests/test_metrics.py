@@ -17,7 +17,10 @@ EXACT = [
     "series_integral", "drop_empty_series", "series_point_functions", "series_time_shift",
     "series_filter_by_tags_and_summary", "sql_time_group_nearest", "series_summarize", "series_to_events",
     "cross_series_aggregate", "group_by_node", "top_series_by_average", "metric_absence", "host_summary_merge",
-    "percentile_outlier_removal", "values_as_of", "jobs_wide_table",
+    "percentile_outlier_removal", "values_as_of", "jobs_wide_table", "bucket_aggregates_extended",
+    "latency_bucket_counts", "latency_quantile", "retention_rollup", "weighted_average_series", "auto_downsample",
+    "log_value_heatmap", "linear_trend_prediction", "series_alias_sort", "distinct_tag_values", "moving_window_stats",
+    "bounded_gap_fill", "threshold_bands",
 ]
 
 

@@ -11,7 +11,7 @@ from vireo.plans import recommender
 EXACT = [
     "valid_plays", "impression_labels", "item_popularity_share", "user_hour_seeds", "tag_vocabulary",
     "item_tag_vectors", "item_id_encoding", "user_history_features", "training_samples",
-    "related_items", "recommendation_candidates", "scoring_samples",
+    "related_items", "recommendation_candidates", "scoring_samples", "load_play_events", "load_video_catalog",
 ]
 
 
