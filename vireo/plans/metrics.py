@@ -565,20 +565,24 @@ def _le_number(le="le"):
 
 
 def latency_bucket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cumulative latency buckets to per-bucket counts at each time."""
+    """Cumulative latency buckets to per-bucket counts at each time.
+
+    Bounds are ranked numerically, '+Inf' last; a row whose bound is missing
+    is not a bucket: it sorts after the real bounds and has no count.
+    """
     p = points(spark, tables_dir, ["request_latency_bucket"]).withColumn("_b", _le_number())
-    bounds = p.select("host", "job", "le", "_b").distinct()
+    bounds = p.filter(F.col("_b").isNotNull()).select("host", "job", "le", "_b").distinct()
     bounds = bounds.withColumn("_g", F.dense_rank().over(Window.partitionBy("host", "job").orderBy("_b")))
-    p = p.join(bounds.select("host", "job", "le", "_g"), ["host", "job", "le"])
-    w = Window.partitionBy("host", "job", "ts").orderBy("_b")
+    p = p.join(bounds.select("host", "job", "le", "_g"), ["host", "job", "le"], "left")
+    w = Window.partitionBy("host", "job", "ts").orderBy(F.asc_nulls_last("_b"))
     p = p.withColumn("bound_rank", F.row_number().over(w).cast("int")).withColumn("_pg", F.lag("_g").over(w)).withColumn("_pv", F.lag("value").over(w))
-    count = F.when(F.col("_g") == 1, F.col("value")).when(F.col("_pg") == F.col("_g") - 1, F.col("value") - F.col("_pv"))
+    count = F.when(F.col("_g") == 1, F.col("value")).when(F.col("_g").isNotNull() & (F.col("_pg") == F.col("_g") - 1), F.col("value") - F.col("_pv"))
     return p.select("host", "job", "ts", "le", "bound_rank", count.alias("count"))
 
 
 def latency_quantile(spark: SparkSession, tables_dir: str, q: float = 0.95, n_bounds: int = 6) -> DataFrame:
     """Quantile estimate per host and time from cumulative bucket counters."""
-    p = points(spark, tables_dir, ["request_latency_bucket"]).withColumn("_b", _le_number())
+    p = points(spark, tables_dir, ["request_latency_bucket"]).withColumn("_b", _le_number()).filter(F.col("_b").isNotNull())
     g = p.groupBy("host", "job", "ts").agg(
         F.array_sort(F.collect_list(F.struct(F.col("_b").alias("b"), F.col("value").alias("c")))).alias("arr"),
         F.count("value").alias("_nn"), F.count(F.lit(1)).alias("_n"),

@@ -1,6 +1,6 @@
 -- 95th percentile estimate from cumulative buckets (all six bounds non-null).
 -- needs: clean_points
-WITH p AS (SELECT host, job, ts, value AS c, CASE WHEN le = '+Inf' THEN 'Infinity'::DOUBLE ELSE try_cast(le AS DOUBLE) END AS b FROM clean_points WHERE metric = 'request_latency_bucket'),
+WITH p AS (SELECT host, job, ts, value AS c, CASE WHEN le = '+Inf' THEN 'Infinity'::DOUBLE ELSE try_cast(le AS DOUBLE) END AS b FROM clean_points WHERE metric = 'request_latency_bucket' AND le IS NOT NULL),
 g AS (SELECT host, job, ts FROM p GROUP BY ALL HAVING count(c) = 6 AND count(*) = 6),
 x AS (SELECT p.*, lag(b) OVER w AS pb, lag(c) OVER w AS pc, max(CASE WHEN b = 'Infinity'::DOUBLE THEN c END) OVER (PARTITION BY p.host, p.job, p.ts) AS total,
              max(CASE WHEN b <> 'Infinity'::DOUBLE THEN b END) OVER (PARTITION BY p.host, p.job, p.ts) AS maxfinite
