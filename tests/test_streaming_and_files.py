@@ -62,3 +62,10 @@ def test_sample_reader_odd_lines(spark, tmp_path):
     r1 = [r for r in rows if r.id == "none"][0]
     assert r1.label == 1.0 and [(f.field, f.feature) for f in r1.features] == [(0, 6)]
     assert os.path.exists(str(p))
+
+
+def test_stream_alerts_equal_batch(spark, tiny):
+    from vireo.plans.alerts import alert_state_history_rows
+
+    streamed = sorted(jobs.stream_alert_states(spark, tiny).collect())
+    assert streamed == sorted(alert_state_history_rows(spark, tiny).collect())

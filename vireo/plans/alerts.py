@@ -32,30 +32,37 @@ def _conditions(spark, tables_dir) -> DataFrame:
     return conds.join(_rules(spark, tables_dir).select("rule_id", "frequency_sec"), "rule_id")
 
 
-def _ticks_of(freq_col: str = "frequency_sec"):
-    """Array of tick timestamps of a rule."""
+def _ticks_of(freq_col: str = "frequency_sec", after: str | None = None, until: str | None = None):
+    """Array of tick timestamps of a rule, optionally only those in (after, until]."""
     span = (F.unix_micros(ts_lit(TICK_END)) - F.unix_micros(ts_lit(TICK_ORIGIN)))
     n = F.floor(span / (F.col(freq_col).cast("bigint") * US)).cast("int")
-    return F.transform(F.sequence(F.lit(1), n), lambda k: F.timestamp_micros(F.unix_micros(ts_lit(TICK_ORIGIN)) + k.cast("bigint") * F.col(freq_col).cast("bigint") * US))
+    ticks = F.transform(F.sequence(F.lit(1), n), lambda k: F.timestamp_micros(F.unix_micros(ts_lit(TICK_ORIGIN)) + k.cast("bigint") * F.col(freq_col).cast("bigint") * US))
+    if after is not None:
+        ticks = F.filter(ticks, lambda t: t > ts_lit(after))
+    if until is not None:
+        ticks = F.filter(ticks, lambda t: t <= ts_lit(until))
+    return ticks
 
 
-def _matched_series(spark, tables_dir):
+def _matched_series(spark, tables_dir, raw_points: DataFrame | None = None):
     conds = _conditions(spark, tables_dir)
     metrics = [r[0] for r in conds.select("metric").distinct().collect()]  # the rule table's metrics: bounded
-    pts = clean_points(read_table(spark, tables_dir, "metric_points").filter(F.col("metric").isin(*metrics)))
+    raw = raw_points if raw_points is not None else read_table(spark, tables_dir, "metric_points")
+    pts = clean_points(raw.filter(F.col("metric").isin(*metrics)))
     series = pts.select(*SERIES_KEY).distinct()
     matched = conds.join(series, "metric").filter(glob_match(F.col("host"), F.col("host_pattern")))
     return conds, pts, matched
 
 
-def alert_condition_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+def alert_condition_values(spark: SparkSession, tables_dir: str, raw_points: DataFrame | None = None,
+                           after: str | None = None, until: str | None = None) -> DataFrame:
     """Each active condition, tick and matching series, reduced over the look-back window.
 
     Each point carries its series' previous non-null point (a window over the
     points, before any fan-out), so ``diff`` needs no ordering of the exploded
     rows; the exact median buffers values only for median conditions.
     """
-    conds, pts, matched = _matched_series(spark, tables_dir)
+    conds, pts, matched = _matched_series(spark, tables_dir, raw_points)
     keys = ["rule_id", "position", "tick", *SERIES_KEY]
     nn = F.col("value").isNotNull()
     w = Window.partitionBy(*SERIES_KEY, F.col("value").isNull()).orderBy("ts")
@@ -73,6 +80,8 @@ def alert_condition_values(spark: SparkSession, tables_dir: str) -> DataFrame:
         .withColumn("_k", F.explode(F.sequence("_lo", "_hi")))
         .withColumn("tick", F.timestamp_micros(origin + F.col("_k").cast("bigint") * step))
     )
+    if after is not None or until is not None:
+        spread = spread.filter(_tick_in(after, until))
     newest = F.when(nn, F.col("ts"))
     # Fixed-width buffers only, so this stays a hash aggregation.
     main = spread.groupBy(*keys).agg(
@@ -93,11 +102,20 @@ def alert_condition_values(spark: SparkSession, tables_dir: str) -> DataFrame:
         *keys, "avg", "sum", "min", "max", "median", F.col("_lv").alias("last"), "n_all",
         F.when(has, F.col("_nnn")).alias("n_non_null"), diff.alias("diff"), pct.alias("percent_diff"),
     )
-    grid = matched.select("rule_id", "position", "reducer", *SERIES_KEY, F.explode(_ticks_of()).alias("tick"))
+    grid = matched.select("rule_id", "position", "reducer", *SERIES_KEY, F.explode(_ticks_of(after=after, until=until)).alias("tick"))
     out = _join_keys(grid, reduced, keys)
     return out.select("rule_id", "position", "tick", "host", "job", reducer_value(F.col("reducer")).alias("value"))
 
 
+def _tick_in(after, until):
+    cond = F.lit(True)
+    if after is not None:
+        cond = cond & (F.col("tick") > ts_lit(after))
+    if until is not None:
+        cond = cond & (F.col("tick") <= ts_lit(until))
+    return cond
+
+
 def _join_keys(grid: DataFrame, reduced: DataFrame, keys: list[str]) -> DataFrame:
     """Left join on the keys; ``le`` is null for most series, so it is compared null-safely."""
     r = reduced
@@ -110,9 +128,9 @@ def _join_keys(grid: DataFrame, reduced: DataFrame, keys: list[str]) -> DataFram
     return grid.join(r, c, "left")
 
 
-def _condition_results(spark, tables_dir) -> DataFrame:
+def _condition_results(spark, tables_dir, raw_points=None, after=None, until=None) -> DataFrame:
     """Per rule, condition and tick: fired, no-data and number of matches."""
-    values = alert_condition_values(spark, tables_dir)
+    values = alert_condition_values(spark, tables_dir, raw_points, after, until)
     conds = _conditions(spark, tables_dir)
     ev = values.join(conds.select("rule_id", "position", "evaluator", "params"), ["rule_id", "position"])
     ev = ev.withColumn("_ok", evaluate(F.col("evaluator"), F.col("params"), F.col("value")))
@@ -121,7 +139,7 @@ def _condition_results(spark, tables_dir) -> DataFrame:
         F.count("value").alias("n_values"),
         F.count(F.lit(1)).alias("n_series"),
     )
-    grid = conds.select("rule_id", "position", "operator", "evaluator", "params", F.explode(_ticks_of()).alias("tick"))
+    grid = conds.select("rule_id", "position", "operator", "evaluator", "params", F.explode(_ticks_of(after=after, until=until)).alias("tick"))
     j = grid.join(per, ["rule_id", "position", "tick"], "left")
     no_series = F.col("n_series").isNull()
     null_eval = evaluate(F.col("evaluator"), F.col("params"), F.lit(None).cast("double"))
@@ -142,8 +160,8 @@ def _fold(arr: str, field: str):
     )
 
 
-def _rule_ticks(spark, tables_dir) -> DataFrame:
-    cr = _condition_results(spark, tables_dir)
+def _rule_ticks(spark, tables_dir, raw_points=None, after=None, until=None) -> DataFrame:
+    cr = _condition_results(spark, tables_dir, raw_points, after, until)
     g = cr.groupBy("rule_id", "tick").agg(
         F.array_sort(F.collect_list(F.struct("position", "operator", "fired", "no_data"))).alias("_c"),
         F.sum("n_matches").alias("n_matches"),
@@ -151,13 +169,14 @@ def _rule_ticks(spark, tables_dir) -> DataFrame:
     return g.select("rule_id", "tick", _fold("_c", "fired").alias("firing"), _fold("_c", "no_data").alias("no_data"), "n_matches")
 
 
-def alert_state_history(spark: SparkSession, tables_dir: str, initial_states: DataFrame | None = None) -> DataFrame:
+def alert_state_history(spark: SparkSession, tables_dir: str, initial_states: DataFrame | None = None,
+                        raw_points: DataFrame | None = None, after: str | None = None, until: str | None = None) -> DataFrame:
     """State of every active rule at each tick: alerting, ok, no_data or a kept state.
 
     ``initial_states`` (rule_id, state) seeds the state before the first tick,
     e.g. the current states kept from the previous run; default 'pending'.
     """
-    rt = _rule_ticks(spark, tables_dir).join(_rules(spark, tables_dir).select("rule_id", "no_data_state"), "rule_id")
+    rt = _rule_ticks(spark, tables_dir, raw_points, after, until).join(_rules(spark, tables_dir).select("rule_id", "no_data_state"), "rule_id")
     raw_state = F.when(F.col("firing"), F.lit("alerting")).when(F.col("no_data"), F.when(F.col("no_data_state") != "keep_state", F.col("no_data_state"))).otherwise(F.lit("ok"))
     w = Window.partitionBy("rule_id").orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
     rt = rt.withColumn("_s", raw_state)

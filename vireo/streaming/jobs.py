@@ -209,3 +209,55 @@ def stream_outlier_scores(spark: SparkSession, tables_dir: str, work_dir: str |
     out = os.path.join(work, "scores")
     run_available(scored.writeStream.format("parquet").option("path", out).outputMode("append"), os.path.join(work, "_checkpoint"))
     return spark.read.parquet(out)
+
+
+# ---------------------------------------------------------------- alert rules on the metric stream
+
+def stream_alert_states(spark: SparkSession, tables_dir: str, work_dir: str | None = None, lateness_minutes: int = 10) -> DataFrame:
+    """Evaluate every active rule continuously as metric points stream in.
+
+    Each micro-batch stores its points (keyed by batch id, so a replay
+    overwrites itself), advances the event-time watermark (newest point minus
+    the allowed lateness) and evaluates every tick the watermark has closed
+    since the last batch, seeded with the states kept from the previous
+    evaluation.  Ticks advance with event time even when a series is silent,
+    so silent series raise no-data.  When the input ends, the remaining ticks
+    are closed.  Returns the state history: rule, tick, firing, no-data, state.
+    """
+    from vireo.plans import alerts
+
+    work = work_dir or new_table_dir(spark, "stream_alerts")
+    pts_dir, hist_dir, prog_dir = (os.path.join(work, d) for d in ("points", "history", "progress"))
+
+    def progress():
+        prog = latest_versions(spark, prog_dir, ["one"]) if os.path.exists(prog_dir) else None
+        return prog.first() if prog is not None else None
+
+    def evaluate(until: str, batch_id: int) -> None:
+        prev = progress()
+        after = prev.until if prev is not None else None
+        if after is not None and until <= after:
+            return
+        raw = spark.read.parquet(pts_dir).drop("batch_id")
+        states = None
+        if prev is not None:
+            states = latest_versions(spark, hist_dir, ["rule_id", "tick"])
+            states = alerts.current_states(states.filter(F.col("tick") <= F.to_timestamp(F.lit(after))))
+        hist = alerts.alert_state_history(spark, tables_dir, initial_states=states, raw_points=raw, after=after, until=until)
+        hist.select("rule_id", "tick", "firing", "no_data", "state").withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(os.path.join(hist_dir, f"batch_id={batch_id}"))
+        spark.createDataFrame([(1, until, batch_id)], "one int, until string, batch_id long").write.mode("overwrite").parquet(os.path.join(prog_dir, f"batch_id={batch_id}"))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(os.path.join(pts_dir, f"batch_id={batch_id}"))
+        newest = spark.read.parquet(pts_dir).agg(F.max("ts")).first()[0]
+        if newest is None:
+            return
+        wm = (pd.Timestamp(newest) - pd.Timedelta(minutes=lateness_minutes)).strftime("%Y-%m-%d %H:%M:%S")
+        evaluate(min(wm, alerts.TICK_END), batch_id)
+
+    q = run_available(stream_table(spark, tables_dir, "metric_points").writeStream.foreachBatch(step), os.path.join(work, "_checkpoint"))
+    # End of input: close the remaining ticks.
+    last = q.lastProgress["batchId"] if q.lastProgress else 0
+    if os.path.exists(pts_dir):
+        evaluate(alerts.TICK_END, int(last) + 1_000_000)
+    return latest_versions(spark, hist_dir, ["rule_id", "tick"]).select("rule_id", "tick", "firing", "no_data", "state")
