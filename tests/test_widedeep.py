@@ -1,0 +1,45 @@
+"""The wide-and-deep backward pass against finite differences on a small made-up batch."""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+
+from vireo.plans.widedeep import _gradients, init_params
+
+
+def _batch():
+    rng = np.random.default_rng(0)
+    rows = []
+    for i in range(12):
+        feats = [{"field": 0, "feature": int(rng.integers(0, 5)), "value": 1.0}]
+        feats += [{"field": 1, "feature": int(5 + rng.integers(0, 5)), "value": float(rng.integers(0, 3))} for _ in range(3)]
+        rows.append({"label": float(i % 2), "fld": np.array([f["field"] for f in feats]),
+                     "ftr": np.array([f["feature"] for f in feats]), "val": np.array([f["value"] for f in feats])})
+    return pd.DataFrame(rows)
+
+
+def _loss(p, pdf):
+    return _gradients(p, pdf)[0]
+
+
+def test_gradients_match_finite_differences():
+    pdf = _batch()
+    p = init_params(10, hidden=(6, 4), dim=3)
+    for k in p:
+        p[k] = p[k] + np.random.default_rng(1).normal(0, 0.3, p[k].shape)
+    loss, dense, sparse = _gradients(p, pdf)
+    eps = 1e-6
+    for k in ("W0", "b0", "W1", "W2", "bias"):
+        idx = tuple(0 for _ in p[k].shape)
+        q = {kk: vv.copy() for kk, vv in p.items()}
+        q[k][idx] += eps
+        num = (_loss(q, pdf) - loss) / eps
+        assert abs(num - dense[k][idx]) < 1e-4 * max(1.0, abs(num)), k
+    for f, (wg, eg) in sparse.items():
+        q = {kk: vv.copy() for kk, vv in p.items()}
+        q["wide"][f] += eps
+        assert abs((_loss(q, pdf) - loss) / eps - wg) < 1e-4
+        q = {kk: vv.copy() for kk, vv in p.items()}
+        q["emb"][f, 1] += eps
+        assert abs((_loss(q, pdf) - loss) / eps - eg[1]) < 1e-4

@@ -1,0 +1,203 @@
+"""Wide-and-deep click model trained data-parallel on Spark.
+
+Samples are the sparse (field, feature, value) rows of the training lines.
+The model is a wide linear part over features plus a deep part: per field a
+value-weighted sum of feature embeddings, the fields concatenated and passed
+through ReLU layers.  Each training step is one Spark job: every partition
+computes the loss gradient of its rows with NumPy; dense layer gradients come
+back one row per partition, while embedding and wide gradients come back one
+row per touched feature and are summed by a Spark aggregation, so the driver
+only ever holds parameters.  Parameters are saved after every step.
+"""
+
+from __future__ import annotations
+
+import os
+import pickle
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vireo.plans import recommender
+from vireo.sources.samples import read_samples, write_samples
+from vireo.sources.workspace import materialize, new_table_dir
+
+# Defaults of the click model: embedding size, four 400-unit ReLU layers, Adam.
+EMBED_DIM = 10
+HIDDEN = (400, 400, 400, 400)
+N_FIELDS = 2
+LEARNING_RATE = 0.003
+STEPS = 15
+SEED = 42
+
+
+def init_params(n_features: int, hidden=HIDDEN, dim: int = EMBED_DIM, seed: int = SEED) -> dict:
+    """Truncated-normal style initialisation (clipped at two deviations)."""
+    rng = np.random.default_rng(seed)
+
+    def tn(shape, sd):
+        return np.clip(rng.normal(0, sd, shape), -2 * sd, 2 * sd)
+
+    sizes = [N_FIELDS * dim, *hidden, 1]
+    p = {"emb": tn((n_features, dim), 0.01), "wide": np.zeros(n_features), "bias": np.zeros(1)}
+    for i in range(len(sizes) - 1):
+        p[f"W{i}"] = tn((sizes[i], sizes[i + 1]), np.sqrt(2.0 / sizes[i]))
+        p[f"b{i}"] = np.zeros(sizes[i + 1])
+    return p
+
+
+def _forward(p: dict, pdf: pd.DataFrame):
+    """Logits and the cache needed for the backward pass."""
+    n, dim = len(pdf), p["emb"].shape[1]
+    sizes = pdf["fld"].map(len).to_numpy()
+    rows = np.repeat(np.arange(n), sizes)
+    fields = np.concatenate(pdf["fld"].to_numpy()).astype(int) if sizes.sum() else np.zeros(0, int)
+    feats = np.concatenate(pdf["ftr"].to_numpy()).astype(int) if sizes.sum() else np.zeros(0, int)
+    vals = np.concatenate(pdf["val"].to_numpy()).astype(float) if sizes.sum() else np.zeros(0)
+    pooled = np.zeros((n, N_FIELDS * dim))
+    wide = np.full(n, p["bias"][0])
+    if len(rows):
+        np.add.at(wide, rows, p["wide"][feats] * vals)
+        for fld in range(N_FIELDS):
+            m = fields == fld
+            np.add.at(pooled[:, fld * dim:(fld + 1) * dim], rows[m], p["emb"][feats[m]] * vals[m, None])
+    acts = [pooled]
+    n_layers = len([k for k in p if k.startswith("W")])
+    h = pooled
+    for i in range(n_layers):
+        z = h @ p[f"W{i}"] + p[f"b{i}"]
+        h = np.maximum(z, 0) if i < n_layers - 1 else z
+        acts.append(h)
+    logits = wide + h[:, 0]
+    return logits, (rows, fields, feats, vals, acts, n_layers)
+
+
+def _gradients(p: dict, pdf: pd.DataFrame):
+    logits, (rows, fields, feats, vals, acts, n_layers) = _forward(p, pdf)
+    y = pdf["label"].to_numpy(dtype=float)
+    prob = 1 / (1 + np.exp(-logits))
+    loss = float(np.sum(np.logaddexp(0, logits) - y * logits))
+    d = prob - y
+    grads = {"bias": np.array([d.sum()])}
+    g = d[:, None]
+    for i in reversed(range(n_layers)):
+        grads[f"W{i}"] = acts[i].T @ g
+        grads[f"b{i}"] = g.sum(axis=0)
+        g = g @ p[f"W{i}"].T
+        if i > 0:
+            g = g * (acts[i] > 0)
+    dim = p["emb"].shape[1]
+    sparse = {}
+    if len(rows):
+        wide_g = d[rows] * vals
+        emb_g = g[rows, :].reshape(len(rows), N_FIELDS, dim)[np.arange(len(rows)), fields] * vals[:, None]
+        for f, wg, eg in zip(feats, wide_g, emb_g):
+            acc = sparse.setdefault(int(f), [0.0, np.zeros(dim)])
+            acc[0] += wg
+            acc[1] += eg
+    return loss, grads, sparse
+
+
+def flat(samples: DataFrame) -> DataFrame:
+    """Samples with their features as three parallel arrays (field, feature, value)."""
+    return samples.select(
+        "id", "label",
+        F.transform("features", lambda f: f["field"]).alias("fld"),
+        F.transform("features", lambda f: f["feature"]).alias("ftr"),
+        F.transform("features", lambda f: f["value"]).alias("val"),
+    )
+
+
+def fit(samples: DataFrame, n_features: int, steps: int = STEPS, hidden=HIDDEN, lr: float = LEARNING_RATE,
+          checkpoint_dir: str | None = None, l2: float = 1e-3) -> dict:
+    """Full-batch Adam, one Spark job per step; parameters saved after each step."""
+    spark = samples.sparkSession
+    p = init_params(n_features, hidden)
+    m = {k: np.zeros_like(v) for k, v in p.items()}
+    v = {k: np.zeros_like(x) for k, x in p.items()}
+    n = samples.count()
+    for step in range(1, steps + 1):
+        bc = spark.sparkContext.broadcast(p)
+
+        def part(batches, bc=bc):
+            params = bc.value
+            for pdf in batches:
+                if len(pdf) == 0:
+                    continue
+                loss, dense, sparse = _gradients(params, pdf)
+                yield pd.DataFrame({"feature": [-1], "blob": [pickle.dumps((loss, dense))], "wide": [0.0], "emb": [[0.0]]})
+                if sparse:
+                    yield pd.DataFrame({"feature": list(sparse), "blob": [b""] * len(sparse),
+                                        "wide": [s[0] for s in sparse.values()], "emb": [s[1].tolist() for s in sparse.values()]})
+
+        out = flat(samples).mapInPandas(part, "feature long, blob binary, wide double, emb array<double>")
+        dense_rows = out.filter(F.col("feature") == -1).select("blob").collect()
+        touched = (
+            out.filter(F.col("feature") >= 0)
+            .groupBy("feature")
+            .agg(F.sum("wide").alias("wide"), F.array(*[F.sum(F.col("emb")[i]) for i in range(p["emb"].shape[1])]).alias("emb"))
+            .collect()
+        )
+        bc.unpersist()
+        grads = {k: np.zeros_like(x) for k, x in p.items()}
+        loss = 0.0
+        for r in dense_rows:
+            lo, dg = pickle.loads(r.blob)
+            loss += lo
+            for k, g in dg.items():
+                grads[k] += g
+        for r in touched:
+            grads["wide"][r.feature] += r.wide
+            grads["emb"][r.feature] += np.asarray(r.emb)
+        for k in p:
+            g = grads[k] / n + l2 * p[k]
+            m[k] = 0.9 * m[k] + 0.1 * g
+            v[k] = 0.999 * v[k] + 0.001 * g * g
+            p[k] = p[k] - lr * (m[k] / (1 - 0.9**step)) / (np.sqrt(v[k] / (1 - 0.999**step)) + 1e-8)
+        if checkpoint_dir:
+            os.makedirs(checkpoint_dir, exist_ok=True)
+            with open(os.path.join(checkpoint_dir, f"step-{step:04d}.pkl"), "wb") as fh:
+                pickle.dump({"params": p, "loss": loss / n}, fh)
+    return p
+
+
+def score(samples: DataFrame, p: dict) -> DataFrame:
+    """Click probability of every sample (Arrow batches, parameters broadcast once)."""
+    bc = samples.sparkSession.sparkContext.broadcast(p)
+
+    def run(batches):
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            logits, _ = _forward(bc.value, pdf)
+            yield pd.DataFrame({"id": pdf["id"], "label": pdf["label"], "prob": 1 / (1 + np.exp(-logits))})
+
+    return flat(samples).mapInPandas(run, "id string, label double, prob double")
+
+
+def _without_own_history(samples: DataFrame, n_items: int) -> DataFrame:
+    """Drop the target item's own history feature (it would leak the label)."""
+    target = F.filter("features", lambda f: f["field"] == 0)[0]["feature"]
+    kept = F.filter("features", lambda f: ~((f["field"] == 1) & (f["feature"] == target + n_items)))
+    return samples.withColumn("features", kept)
+
+
+def click_model_wide_deep(spark: SparkSession, tables_dir: str, steps: int = STEPS, hidden=HIDDEN) -> DataFrame:
+    """Train the wide-and-deep click model on the training lines, keep a checkpoint per step,
+    and score the test lines (hid, vid, label, prob)."""
+    lines = recommender.training_samples(spark, tables_dir)
+    work = new_table_dir(spark, "wide_deep")
+    for split in ("train", "test"):
+        write_samples(lines.filter(F.col("split") == split), os.path.join(work, split))
+    enc = recommender.item_id_encoding(spark, tables_dir)
+    top = enc.agg(F.max("max_encodingid")).first()[0]
+    n_items = top // 2
+    train_rows = materialize(_without_own_history(read_samples(spark, os.path.join(work, "train")), n_items))
+    test = _without_own_history(read_samples(spark, os.path.join(work, "test")), n_items)
+    params = fit(train_rows, int(top), steps=steps, hidden=hidden, checkpoint_dir=os.path.join(work, "checkpoints"))
+    scored = score(test, params)
+    parts = F.split("id", "_")
+    return scored.select(parts[0].alias("hid"), parts[1].alias("vid"), F.col("label").cast("int").alias("label"), "prob")
+
