@@ -305,11 +305,15 @@ def related_items(spark: SparkSession, tables_dir: str, k: int = RELATED_PER_ITE
         .join(share, ["videotype", "vid_rec"])
         .withColumn("g", F.col("s_weight") * F.col("share") / F.col("norm"))
     )
+    degree = materialize(shared.groupBy("videotype", "vid").agg(F.count(F.lit(1)).alias("deg")))
+    # No item reads past rank k + its neighbour count + margin, so each type's list is cut
+    # there; the rank filter lets every partition keep only its first ranks before the
+    # per-type window (a type may hold a large share of the catalog).
+    max_rank = k + RANK_MARGIN + (degree.agg(F.max("deg")).first()[0] or 0)
     w = Window.partitionBy("videotype").orderBy(F.desc("g"), F.asc("vid_rec"))
-    ranked = eligible.withColumn("g_rank", F.row_number().over(w)).select(
+    ranked = eligible.withColumn("g_rank", F.row_number().over(w)).filter(F.col("g_rank") <= max_rank).select(
         "videotype", "vid_rec", "g_rank", F.col("norm").alias("nb"), F.col("s_weight").alias("sb"), "share"
     )
-    degree = shared.groupBy("videotype", "vid").agg(F.count(F.lit(1)).alias("deg"))
     seeds = (
         norms.filter(F.col("norm") > 0)
         .join(degree, ["videotype", "vid"], "left")
