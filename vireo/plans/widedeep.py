@@ -194,7 +194,7 @@ def click_model_wide_deep(spark: SparkSession, tables_dir: str, steps: int = STE
     enc = recommender.item_id_encoding(spark, tables_dir)
     top = enc.agg(F.max("max_encodingid")).first()[0]
     n_items = top // 2
-    train_rows = materialize(_without_own_history(read_samples(spark, os.path.join(work, "train")), n_items))
+    train_rows = materialize(_without_own_history(read_samples(spark, os.path.join(work, "train")), n_items), min_bytes=0)
     test = _without_own_history(read_samples(spark, os.path.join(work, "test")), n_items)
     params = fit(train_rows, int(top), steps=steps, hidden=hidden, checkpoint_dir=os.path.join(work, "checkpoints"))
     scored = score(test, params)

@@ -28,13 +28,27 @@ def new_table_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df, spark: SparkSession | None = None, name: str = "stage"):
+# Stages whose estimated size is below this are cheaper to recompute than to write and read.
+MATERIALIZE_MIN_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df) -> int:
+    """The optimizer's size estimate of a DataFrame's plan."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def materialize(df, spark: SparkSession | None = None, name: str = "stage", min_bytes: int | None = None):
     """Cut lineage by writing a Parquet table under the shared folder and reading it back.
 
     The table survives executor loss (unlike cached or locally checkpointed
     blocks) and is columnar, so later stages read only the columns they use.
+    Stages the optimizer estimates below ``min_bytes`` stay lazy: recomputing
+    them is cheaper than a write and a read.
     """
     spark = spark or df.sparkSession
+    threshold = MATERIALIZE_MIN_BYTES if min_bytes is None else min_bytes
+    if estimated_bytes(df) < threshold:
+        return df
     path = new_table_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
