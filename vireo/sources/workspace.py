@@ -1,8 +1,8 @@
 """Folders for tables a job writes and reads back.
 
 Jobs write under the shared checkpoint folder the cluster names in
-``spark.checkpoint.dir``.  Only when it is unset (local runs, tests) a folder
-of our own is made and registered.
+``spark.checkpoint.dir``.  A session that runs in one local process may leave it
+unset; then a temporary folder is made.
 """
 
 from __future__ import annotations
@@ -11,12 +11,16 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
+    """The folder that the driver and all executors share."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="vireo-")
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
@@ -28,27 +32,12 @@ def new_table_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-# Stages whose estimated size is below this are cheaper to recompute than to write and read.
-MATERIALIZE_MIN_BYTES = 256 * 1024 * 1024
-
-
-def estimated_bytes(df) -> int:
-    """The optimizer's size estimate of a DataFrame's plan."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def materialize(df, spark: SparkSession | None = None, name: str = "stage", min_bytes: int | None = None):
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Cut lineage by writing a Parquet table under the shared folder and reading it back.
 
     The table survives executor loss (unlike cached or locally checkpointed
     blocks) and is columnar, so later stages read only the columns they use.
-    Stages the optimizer estimates below ``min_bytes`` stay lazy: recomputing
-    them is cheaper than a write and a read.
     """
-    spark = spark or df.sparkSession
-    threshold = MATERIALIZE_MIN_BYTES if min_bytes is None else min_bytes
-    if estimated_bytes(df) < threshold:
-        return df
-    path = new_table_dir(spark, name)
+    path = new_table_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
