@@ -60,6 +60,10 @@ aside body words linked words- linked- words+ linked+ keep
 0 0 8 0.1 60 0.0 0 0.0 0
 0 0 25 0.7 80 0.0 50 0.0 0
 0 0 6 0.0 3 1.0 70 0.0 1
+0 0 2 0.0 0 0.0 25 0.1 1
+0 0 3 0.0 5 1.0 30 0.0 1
+0 0 2 0.0 25 0.1 14 0.0 1
+0 0 1 0.0 60 0.0 90 0.0 1
 0 0 7 0.0 80 0.0 95 0.0 1
 0 0 12 0.0 45 0.0 60 0.1 1
 0 0 22 0.0 5 0.0 30 0.0 1
