@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vireo.llm.blocks import block_pairs, roots
+from vireo.llm.blocks import Pair, compare_shared, roots
 from vireo.llm.components import connected_components
 from vireo.sources.workspace import materialize
 
@@ -69,20 +69,20 @@ def index_key(part: np.ndarray, variant: int) -> np.ndarray:
     return part * np.uint64(BITS) + np.uint64(variant)
 
 
-def _compare(batches: Iterator[pd.DataFrame], max_bits: int) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        left, right = [], []
-        for a, b in zip(batch["a"], batch["b"]):
-            a = np.frombuffer(a, "<u8")
-            b = a if b is None else np.frombuffer(b, "<u8")
-            i, j = np.nonzero(np.bitwise_count(a[:, None] ^ b) <= max_bits)
-            left.append(a[i])
-            right.append(b[j])
-        if left:
-            prints, at = np.unique(np.concatenate(left + right), return_inverse=True)
-            root = roots(len(prints), *np.split(at, 2))
-            linked = root != np.arange(len(prints))
-            yield pd.DataFrame({"a": prints[linked].view(np.int64), "b": prints[root[linked]].view(np.int64)})
+def _compare(pairs: list[Pair], max_bits: int) -> pd.DataFrame:
+    """A link from each fingerprint to the smallest one that near ones connect it with."""
+    left, right = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
+    for _, a, b in pairs:
+        a = np.frombuffer(a, "<u8")
+        b = a if b is None else np.frombuffer(b, "<u8")
+        i, j = np.nonzero(np.bitwise_count(a[:, None] ^ b) <= max_bits)
+        linked = a[i] != b[j]
+        left.append(a[i[linked]])
+        right.append(b[j[linked]])
+    prints, at = np.unique(np.concatenate(left + right), return_inverse=True)
+    root = roots(len(prints), *np.split(at, 2))
+    linked = root != np.arange(len(prints))
+    return pd.DataFrame({"a": prints[linked].view(np.int64), "b": prints[root[linked]].view(np.int64)})
 
 
 def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -92,8 +92,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     many fingerprints share an index entry.
     """
     entries = prints.mapInArrow(lambda b: _index(b, max_bits), "key long, data binary")
-    links = block_pairs(entries).select("a", "b").mapInPandas(lambda b: _compare(b, max_bits), "a long, b long")
-    return connected_components(links)
+    return connected_components(compare_shared(entries, lambda pairs: _compare(pairs, max_bits), "a long, b long"))
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

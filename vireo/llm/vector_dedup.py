@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vireo.llm.blocks import block_pairs, roots
+from vireo.llm.blocks import Pair, compare_shared, roots
 from vireo.llm.components import connected_components
 from vireo.llm.vectors import finite, sample_matrix, stack
 from vireo.sources.workspace import materialize
@@ -78,28 +78,30 @@ def _entries(batches: Iterator[pd.DataFrame], quantizer: Quantizer, tables: int)
             yield pd.DataFrame({"key": key, "data": data})
 
 
-def _compare(batches: Iterator[pd.DataFrame], quantizer: Quantizer, tables: int, min_cosine: float) -> Iterator[pd.DataFrame]:
+def _compare(pairs: list[Pair], quantizer: Quantizer, tables: int, min_cosine: float) -> pd.DataFrame:
+    """Per vector with near ones in a block: how many they are, and the smallest id they connect it with."""
     kind = _record(len(quantizer.centre), tables)
+    found = [pd.DataFrame({"id": [], "links": [], "root": []}, dtype=np.int64)]
 
     def read(data: bytes) -> tuple[np.ndarray, np.ndarray]:
         rows = np.frombuffer(data, kind)
         vectors = rows["vector"].astype(np.float64)
         return rows, vectors / np.linalg.norm(vectors, axis=1)[:, None]
 
-    for batch in batches:
-        for key, a, b in batch.itertuples(index=False):
-            table = (key >> quantizer.piece_bits) % tables
-            left, x = read(a)
-            right, y = (left, x) if b is None else read(b)
-            near = x @ y.T >= min_cosine
-            i, j = np.nonzero(np.triu(near, 1) if b is None else near)
-            # A pair counts in the first table where it meets.
-            met = (left["pieces"][i, :table] == right["pieces"][j, :table]).any(1)
-            i, j = i[~met], j[~met]
-            if len(i):
-                ids, at = np.unique(np.concatenate([left["id"][i], right["id"][j]]), return_inverse=True)
-                links = np.bincount(at, np.concatenate([right["weight"][j], left["weight"][i]]), len(ids)).astype(np.int64)
-                yield pd.DataFrame({"id": ids, "links": links, "root": ids[roots(len(ids), *np.split(at, 2))]})
+    for key, a, b in pairs:
+        table = (key >> quantizer.piece_bits) % tables
+        left, x = read(a)
+        right, y = (left, x) if b is None else read(b)
+        near = x @ y.T >= min_cosine
+        i, j = np.nonzero(np.triu(near, 1) if b is None else near)
+        # A pair counts in the first table where it meets.
+        met = (left["pieces"][i, :table] == right["pieces"][j, :table]).any(1)
+        i, j = i[~met], j[~met]
+        if len(i):
+            ids, at = np.unique(np.concatenate([left["id"][i], right["id"][j]]), return_inverse=True)
+            links = np.bincount(at, np.concatenate([right["weight"][j], left["weight"][i]]), len(ids)).astype(np.int64)
+            found.append(pd.DataFrame({"id": ids, "links": links, "root": ids[roots(len(ids), *np.split(at, 2))]}))
+    return pd.concat(found, ignore_index=True)
 
 
 def vector_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, tables: int = TABLES, piece_bits: int = PIECE_BITS) -> DataFrame:
@@ -119,7 +121,7 @@ def vector_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, tables: in
     usable = usable.where(F.size("embedding") == sample.shape[1])
     classes = materialize(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("weight")), "classes")
     entries = classes.mapInPandas(lambda b: _entries(b, quantizer, tables), "key long, data binary")
-    compared = block_pairs(entries).mapInPandas(lambda b: _compare(b, quantizer, tables, min_cosine), "id long, links long, root long")
+    compared = compare_shared(entries, lambda pairs: _compare(pairs, quantizer, tables, min_cosine), "id long, links long, root long")
     found = materialize(compared, "vector-links")
     groups = connected_components(found.select("id", "root")).toDF("id", "component_id")
     links = found.groupBy("id").agg(F.sum("links").alias("links")).join(groups, "id", "left")
