@@ -68,6 +68,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], volume: float, max_ep
     edge = reach.groupBy("_source").agg(F.max_by(F.struct("_place", F.least(F.lit(1.0), (F.col("_rest") - F.col("before")) / F.col("words")).alias("share")), "_place").alias("_edge"))
     edge = edge.withColumnRenamed("_source", "_edged")
     plan = planned.join(edge, F.col("_source").eqNullSafe(F.col("_edged")), "left").drop("_edged")
+    # Written out, its size is known, and a small table is sent to the documents and not they to it.
+    plan = materialize(plan, "source-plan")
     part = F.when(F.col("_place") < F.col("_edge._place"), 1.0).when(F.col("_place") == F.col("_edge._place"), F.col("_edge.share")).otherwise(0.0)
     taken = F.col("_epochs") * F.col("size") + F.round(F.col("size") * part)
     mixed = docs.join(plan, docs["source"].eqNullSafe(F.col("_source")), "left").withColumn("taken", taken.cast("long"))

@@ -1,7 +1,7 @@
 """Packing tokenised documents into training windows of equal length.
 
 A document longer than a window fills whole windows of its own; what is left of each
-document is packed with others.  Karmarkar-Karp differencing balances a given number of
+document is packed with parts of others.  Karmarkar-Karp differencing balances a given number of
 windows: it keeps merging the two most uneven partial partitions with opposing order, so
 that their imbalances cancel.  If a window still exceeds the capacity, the number of
 windows rises and the pieces are dealt anew.
@@ -13,7 +13,7 @@ import heapq
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -28,7 +28,7 @@ from vireo.sources.workspace import materialize
 CAPACITY = 4096
 END_ID = 2
 # Pieces that are packed together.
-GROUP_PIECES = 2048
+GROUP_PIECES = 1500
 # Text that is tokenised at once, and distinct words whose ids a task remembers.
 SLICE_BYTES = 12 << 20
 KNOWN_WORDS = 1_000_000
@@ -108,14 +108,17 @@ def _slices(texts: pa.Array) -> Iterator[pa.Array]:
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID, keep_ids: bool = True) -> DataFrame:
-    """Tokenise whole texts and cut them where a window is full.
+    """Tokenise whole texts and cut them into full windows and parts of at most a quarter of one.
 
+    Short parts are what lets windows be filled almost evenly.
     Each piece has ``doc_id``, ``start`` (ids of its document before it), ``length``,
     ``doc_tokens`` (all ids of the document, its ``end_id`` included), ``ids_crc32`` and,
     if wanted, ``ids``.  A null text is an empty one: its only id is ``end_id``.
     Repeated rows are documents of their own.
     """
 
+    part = max(1, capacity // 4)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, at = batch.column("doc_id"), 0
@@ -123,8 +126,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
                 rows = []
                 for i, ids in enumerate(_tokenizer(tokenizer).encode(texts), at):
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")
-                    for start in range(0, len(ids), capacity):
-                        piece = ids[start : start + capacity]
+                    whole = len(ids) // capacity * capacity
+                    cuts = [*range(0, whole, capacity), *range(whole, len(ids), part), len(ids)]
+                    for start, end in pairwise(cuts):
+                        piece = ids[start:end]
                         rows.append((i, start, len(piece), len(ids), zlib.crc32(piece.tobytes()), piece.astype(np.int32) if keep_ids else None))
                 at += len(texts)
                 row, *columns, ids = zip(*rows)
