@@ -24,14 +24,14 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
-def _range_bucket(df: DataFrame, order_col: str) -> tuple[DataFrame, int]:
+def _range_bucket(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[DataFrame, int]:
     """Assign each row a range bucket so buckets follow the global order of ``order_col``.
 
     Boundaries come from a hash-based sample, so they depend only on the values
     (not on partitioning or retries); the sample is bounded by design.
     """
     n = df.count()
-    n_buckets = max(1, math.ceil(n / ROWS_PER_BUCKET))
+    n_buckets = max(1, math.ceil(n / rows_per_bucket))
     if n_buckets == 1:
         return df.withColumn("_bucket", F.lit(0)), 1
     target = n_buckets * SAMPLES_PER_BUCKET
@@ -103,18 +103,13 @@ def global_rank(df: DataFrame, keys: Sequence[tuple[Column, bool]], out_col: str
     """1-based position of every row in one global order, without a single-task window.
 
     ``keys`` are ``(expression, descending)`` pairs forming a total order
-    (end in a unique key); descending keys must be numeric.  Small inputs use
-    one ordered window; large ones are cut into range buckets numbered
-    independently and shifted by the counts of the buckets before them.
+    (end in a unique key); descending keys must be numeric.  Rows are cut into
+    range buckets, numbered independently and shifted by the counts of the
+    buckets before them.
     """
-    order = [k.desc() if d else k.asc() for k, d in keys]
-    n = df.count()
-    if n <= rows_per_bucket:
-        # Small enough for one ordered partition: the plain window is the cheapest plan.
-        return df.withColumn(out_col, F.row_number().over(Window.orderBy(*order)))
     fields = [(-k if d else k).alias(f"_k{i}") for i, (k, d) in enumerate(keys)]
     keyed = df.withColumn("_key", F.struct(*fields))
-    bucketed, _ = _range_bucket(keyed, "_key")
+    bucketed, _ = _range_bucket(keyed, "_key", rows_per_bucket)
     w = Window.partitionBy("_bucket").orderBy("_key")
     local = bucketed.withColumn("_local", F.row_number().over(w))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))

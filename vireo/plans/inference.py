@@ -10,6 +10,7 @@ combiners; routing and tags are recorded per row as maps.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Callable
 
 import numpy as np
@@ -43,42 +44,49 @@ class Unit:
     tags: dict[str, str] = field(default_factory=dict)
 
 
-def _merge_tags(base: Column, extra: dict[str, str]) -> Column:
-    if not extra:
-        return base
-    add = F.create_map(*[x for k, v in extra.items() for x in (F.lit(k), F.lit(v))])
-    # The incoming tags win on a clash.
-    return F.map_concat(F.map_filter(add, lambda k, v: ~F.array_contains(F.map_keys(base), k)), base)
+def _merge_maps(base: Column, extra: Column) -> Column:
+    """Both maps in one; the later entries win on a clash."""
+    return F.map_concat(F.map_filter(base, lambda k, v: ~F.array_contains(F.map_keys(extra), k)), extra)
 
 
 def score_graph(df: DataFrame, unit: Unit) -> DataFrame:
-    """Apply ``unit`` to rows (features, routing map, tags map); adds/overwrites ``score``."""
+    """Apply ``unit`` to rows (features, routing map, tags map); adds/overwrites ``score``.
+
+    Every row stays one row.  A router's branch picks one child's score, tags and routes;
+    ``ALL_CHILDREN`` folds those of all children, as a unit without a router does.  Any
+    other branch is an error.  What a child does to its input its siblings don't see.
+    """
     if unit.transform_input:
         df = df.withColumn("features", unit.transform_input(F.col("features")))
-    df = df.withColumn("tags", _merge_tags(F.col("tags"), unit.tags))
+    if unit.tags:
+        own = F.create_map(*[F.lit(x) for item in unit.tags.items() for x in item])
+        df = df.withColumn("tags", _merge_maps(F.col("tags"), own))
     if unit.model:
         df = df.withColumn("score", unit.model(F.col("features")))
     elif unit.children:
+        kept = {c: f"_{unit.name}_{c}" for c in ("features", "tags", "routing")}
+        if unit.route:
+            branch = f"_{unit.name}_branch"
+            df = df.withColumn(branch, unit.route(df).cast("int"))
+            df = df.withColumn("routing", _merge_maps(F.col("routing"), F.create_map(F.lit(unit.name), F.col(branch))))
+        df = df.withColumns({name: F.col(c) for c, name in kept.items()})
+        results = []
+        for i, child in enumerate(unit.children):
+            df = score_graph(df.withColumns({c: F.col(name) for c, name in kept.items()}), child)
+            result = {c: f"_{unit.name}_{c}_{i}" for c in ("score", "tags", "routing")}
+            df = df.withColumns({name: F.col(c) for c, name in result.items()})
+            results.append(result)
+        merged = {"score": (unit.combine or (lambda cols: cols[0]))([F.col(r["score"]) for r in results])}
+        for c in ("tags", "routing"):
+            merged[c] = reduce(_merge_maps, [F.col(r[c]) for r in results])
         if unit.route:
-            df = df.withColumn("_branch", unit.route(df))
-            df = df.withColumn("routing", F.map_concat(F.col("routing"), F.create_map(F.lit(unit.name), F.col("_branch"))))
-            parts = []
-            for i, child in enumerate(unit.children):
-                part = df.filter((F.col("_branch") == i) | (F.col("_branch") == ALL_CHILDREN)).drop("_branch")
-                parts.append(score_graph(part, child))
-            out = parts[0]
-            for p in parts[1:]:
-                out = out.unionByName(p)
-            df = out
-        else:
-            # Every child scores every row; the combiner folds the children's scores.
-            scores = []
-            base = df
-            for i, child in enumerate(unit.children):
-                base = score_graph(base, child).withColumnRenamed("score", f"_s{i}")
-                scores.append(F.col(f"_s{i}"))
-            combine = unit.combine or (lambda cols: cols[0])
-            df = base.withColumn("score", combine(scores)).drop(*[f"_s{i}" for i in range(len(unit.children))])
+            for c, folded in merged.items():
+                chosen = F.when(F.col(branch) == ALL_CHILDREN, folded)
+                for i, r in enumerate(results):
+                    chosen = chosen.when(F.col(branch) == i, F.col(r[c]))
+                merged[c] = chosen.otherwise(F.raise_error(F.concat(F.lit(f"{unit.name} has no branch "), F.coalesce(F.col(branch).cast("string"), F.lit("null")))))
+        df = df.withColumns(merged | {"features": F.col(kept["features"])})
+        df = df.drop(*kept.values(), *[name for r in results for name in r.values()], *([branch] if unit.route else []))
     if unit.transform_output:
         df = df.withColumn("score", unit.transform_output(F.col("score")))
     return df

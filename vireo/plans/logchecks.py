@@ -105,11 +105,13 @@ def interval_check(spark: SparkSession, tables_dir: str, days_back: int = 7, thr
     return j.select("ds", "metric", F.col("v").alias("today"), "earlier", ratio.alias("ratio"), passed.alias("passed"))
 
 
-def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per delivery date and column: non-null count, total text length, approximate distinct."""
+def column_profile(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stored profile per delivery date and column: non-null count, total text length, approximate distinct."""
     raw = read_play_log(spark, tables_dir)
     prof = profile_columns(raw.withColumn("_ds", F.to_date("ds")), "_ds", PLAY_LOG_COLUMNS)
-    return prof.withColumnRenamed("_ds", "ds")
+    path = out_dir or new_table_dir(spark, "column_profile")
+    write_column_profile(prof.withColumnRenamed("_ds", "ds"), path)
+    return spark.read.parquet(path).select("ds", *[c for c in prof.columns if c != "_ds"])
 
 
 def write_column_profile(profile: DataFrame, path: str) -> None:
@@ -153,15 +155,18 @@ def latest_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def hourly_rollup_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid plays pre-aggregated per hour and item type."""
+def hourly_rollup_segments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid plays pre-aggregated per hour and item type, written as one segment a day."""
     v = valid_plays(spark, tables_dir)
-    return v.groupBy(floor_to("event_ts", 3600).alias("hour_ts"), "videotype").agg(
+    rollup = v.groupBy(floor_to("event_ts", 3600).alias("hour_ts"), "videotype").agg(
         F.count(F.lit(1)).alias("plays"),
         F.count(F.when(F.col("play_ms") > IMPRESSION_MS, 1)).alias("impressions"),
         F.coalesce(F.sum("play_ms"), F.lit(0)).cast("bigint").alias("total_play_ms"),
         F.count_distinct("hid").alias("devices"),
     )
+    path = out_dir or new_table_dir(spark, "hourly_rollup")
+    write_rollup_segments(rollup, path)
+    return spark.read.parquet(path).select(rollup.columns)
 
 
 def write_rollup_segments(rollup: DataFrame, path: str) -> None:
@@ -183,6 +188,9 @@ def load_play_partitions(raw: DataFrame, path: str, days: list[str] | None = Non
 
 def play_events_partition_load(spark: SparkSession, tables_dir: str, reload_days=("2018-01-05", "2018-01-06", "2018-01-07")) -> DataFrame:
     """Load every partition, reload some days, and report rows per stored partition."""
+    stored_columns = read_table(spark, tables_dir, "play_events").columns
+    if stored_columns != PLAY_LOG_COLUMNS:
+        raise ValueError(f"unexpected log columns: {stored_columns}")
     raw = read_play_log(spark, tables_dir)
     path = new_table_dir(spark, "play_events_partitioned")
     load_play_partitions(raw, path)

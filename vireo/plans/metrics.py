@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vireo.sources.workspace import new_table_dir
 from vireo.functions.time import epoch_seconds, floor_from, floor_to, round_to_nearest, time_grid, ts_lit
 from vireo.operators.relational import global_rank, null_safe_join, top_k_per_group
 from vireo.operators.series import (
@@ -43,10 +44,12 @@ def points(spark: SparkSession, tables_dir: str, metrics: list[str] | None = Non
     return clean_points(raw_points(spark, tables_dir, metrics))
 
 
-def metric_series_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean long series table with its series name."""
-    p = points(spark, tables_dir)
-    return p.select(series_name().alias("series_name"), *SERIES_KEY, "ts", "value")
+def metric_series_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean long series table with its series names by day, and return what is stored."""
+    series = points(spark, tables_dir).select(series_name().alias("series_name"), *SERIES_KEY, "ts", "value")
+    path = out_dir or new_table_dir(spark, "metric_series")
+    write_series_table(series, path)
+    return spark.read.parquet(path).select(series.columns)
 
 
 def write_series_table(df: DataFrame, path: str) -> None:
@@ -431,9 +434,11 @@ def retention_tiers(spark: SparkSession, tables_dir: str, coverage: float = 0.5)
     return minute, hour
 
 
-def retention_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hour tier of the one-minute then one-hour rollup."""
-    return retention_tiers(spark, tables_dir)[1]
+def retention_rollup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the one-minute and one-hour tiers as tables and return the hour tier."""
+    path = out_dir or new_table_dir(spark, "retention")
+    write_retention_tiers(spark, tables_dir, path)
+    return spark.read.parquet(f"{path}/hour")
 
 
 def write_retention_tiers(spark: SparkSession, tables_dir: str, out_dir: str) -> None:

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from vireo.functions.text import MISSING_MARKER, split_tokens
 from vireo.functions.time import ts_lit
 from vireo.operators.relational import dense_index, top_k_per_group
-from vireo.sources.catalog import read_catalog, typed_catalog
-from vireo.sources.playlog import read_play_log, typed_play_events, with_play_fields
-from vireo.sources.workspace import materialize
+from vireo.sources.catalog import read_catalog, typed_catalog, write_catalog
+from vireo.sources.playlog import read_play_log, typed_play_events, with_play_fields, write_partitioned_by_ds
+from vireo.sources.workspace import materialize, new_table_dir
 
 # A play is an impression when it lasted longer than a minute.
 IMPRESSION_MS = 60_000
@@ -52,10 +52,15 @@ RANK_MARGIN = 16
 
 # ---------------------------------------------------------------- loading
 
-def load_play_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed player log (rows with an unparseable server time are set aside)."""
+def load_play_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the typed player log by delivery date and return the stored table.
+
+    Rows with an unparseable server time are set aside.
+    """
     typed, _ = typed_play_events(read_play_log(spark, tables_dir))
-    return typed
+    path = out_dir or new_table_dir(spark, "play_events")
+    write_partitioned_by_ds(typed, path)
+    return spark.read.schema(typed.schema).parquet(path).select(typed.columns)
 
 
 def play_events_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,9 +69,11 @@ def play_events_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine
 
 
-def load_video_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed catalog: one row per distinct line, nulls for missing markers, token lists."""
-    return typed_catalog(read_catalog(spark, tables_dir))
+def load_video_catalog(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return the typed catalog: one row per distinct line, nulls for missing markers, token lists."""
+    path = out_dir or new_table_dir(spark, "video_catalog")
+    write_catalog(typed_catalog(read_catalog(spark, tables_dir)), path)
+    return spark.read.parquet(path)
 
 
 def catalog_types(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -432,16 +439,17 @@ def scoring_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommender_batch_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The whole offline run.  Writes training and scoring outputs when ``out_dir`` is given and
+    """The whole offline run.  Writes its outputs to ``out_dir``, or a new folder, and
     returns a summary: one row per output with its row count."""
+    out_dir = out_dir or new_table_dir(spark, "recommender")
     samples = training_samples(spark, tables_dir)
     scoring = scoring_samples(spark, tables_dir)
-    if out_dir is not None:
-        write_training_samples(samples, os.path.join(out_dir, "samples"))
-        scoring.select("line").write.mode("overwrite").text(os.path.join(out_dir, "scoring"))
-        tag_vocabulary(spark, tables_dir).write.mode("overwrite").parquet(os.path.join(out_dir, "vocabulary"))
-        item_id_encoding(spark, tables_dir).write.mode("overwrite").parquet(os.path.join(out_dir, "item_ids"))
-        recommendation_candidates(spark, tables_dir).write.mode("overwrite").parquet(os.path.join(out_dir, "candidates"))
+    samples, scoring = materialize(samples), materialize(scoring)
+    write_training_samples(samples, os.path.join(out_dir, "samples"))
+    scoring.select("line").write.mode("overwrite").text(os.path.join(out_dir, "scoring"))
+    tag_vocabulary(spark, tables_dir).write.mode("overwrite").parquet(os.path.join(out_dir, "vocabulary"))
+    item_id_encoding(spark, tables_dir).write.mode("overwrite").parquet(os.path.join(out_dir, "item_ids"))
+    recommendation_candidates(spark, tables_dir).write.mode("overwrite").parquet(os.path.join(out_dir, "candidates"))
     parts = [samples.groupBy(F.concat(F.lit("samples_"), F.col("split")).alias("output")).agg(F.count(F.lit(1)).alias("rows"))]
     parts.append(scoring.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("scoring").alias("output"), "rows"))
     out = parts[0]

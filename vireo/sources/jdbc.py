@@ -33,10 +33,16 @@ def transfer(source: DataFrame, url: str, table: str, pre_sql: str | None = None
              properties: dict | None = None) -> None:
     """Copy a source (any Spark reader's result) into a database table.
 
-    ``pre_sql`` is run on the target first, through the JDBC writer's session
-    init statement, so no rows pass through the driver.
+    ``pre_sql`` is run once on the target before any row is written.
     """
-    props = dict(properties or {})
     if pre_sql:
-        props["sessionInitStatement"] = pre_sql
-    write_jdbc(source, url, table, mode=mode, properties=props)
+        jvm = source.sparkSession.sparkContext._jvm
+        info = jvm.java.util.Properties()
+        for key, value in (properties or {}).items():
+            info.setProperty(key, str(value))
+        connection = jvm.java.sql.DriverManager.getConnection(url, info)
+        try:
+            connection.createStatement().execute(pre_sql)
+        finally:
+            connection.close()
+    write_jdbc(source, url, table, mode=mode, properties=properties)

@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import os
 
-import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from vireo.session import use_utc
 from vireo.sources.tables import read_table, table_path
@@ -46,16 +45,23 @@ def run_available(writer, checkpoint: str):
 
 # ---------------------------------------------------------------- ingest
 
-def ingest_stream(raw: DataFrame, table_dir: str, quarantine_dir: str, checkpoint_dir: str, watermark: str = "2 days") -> None:
+def ingest_stream(raw: DataFrame, table_dir: str, quarantine_dir: str, checkpoint_dir: str) -> None:
     """Exactly-once ingest into a day-partitioned table; rows lacking puid or ts are quarantined.
 
-    Exact repeats are dropped within the watermark; the file sink and the
-    checkpoint make a restart neither lose nor repeat rows.
+    Each batch adds the rows that the stored days it touches do not hold yet.  Rows are
+    therefore kept however late they come, and a batch that runs again adds nothing.
     """
-    good = raw.filter(F.col("puid").isNotNull() & F.col("ts").isNotNull())
+    spark = raw.sparkSession
+    good = raw.filter(F.col("puid").isNotNull() & F.col("ts").isNotNull()).withColumn("day", F.to_date("ts"))
     bad = raw.filter(F.col("puid").isNull() | F.col("ts").isNull())
-    good = good.withWatermark("ts", watermark).dropDuplicates().withColumn("day", F.to_date("ts"))
-    run_available(good.writeStream.format("parquet").partitionBy("day").option("path", table_dir).outputMode("append"), os.path.join(checkpoint_dir, "good"))
+    spark.createDataFrame([], good.schema).write.mode("ignore").parquet(table_dir)
+
+    def merge(batch: DataFrame, _: int) -> None:
+        stored = batch.sparkSession.read.schema(batch.schema).parquet(table_dir)
+        touched = stored.join(batch.select("day").distinct(), "day", "left_semi").select(batch.columns)
+        batch.subtract(touched).write.mode("append").partitionBy("day").parquet(table_dir)
+
+    run_available(good.writeStream.foreachBatch(merge), os.path.join(checkpoint_dir, "good"))
     run_available(bad.writeStream.format("parquet").option("path", quarantine_dir).outputMode("append"), os.path.join(checkpoint_dir, "bad"))
 
 
@@ -99,8 +105,10 @@ def latest_versions(spark: SparkSession, path: str, keys: list[str]) -> DataFram
     """Newest row per key of a batch-id versioned table."""
     try:
         versions = spark.read.parquet(path)
-    except Exception:  # nothing written yet
-        return None
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None  # nothing written yet
     w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.desc("batch_id"))
     return versions.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", "batch_id")
 
@@ -152,68 +160,9 @@ def stream_feedback_join(spark: SparkSession, tables_dir: str, work_dir: str | N
     return spark.read.schema(joined.schema).parquet(out)
 
 
-# ---------------------------------------------------------------- running outlier scores
-
-def _outlier_state_fn(n_components: int, max_n: int, n_features: int):
-    def fn(key, pdfs, state):
-        if state.exists:
-            n, mean, m2 = state.get
-            mean, m2 = np.array(mean), np.array(m2).reshape(n_features, n_features)
-        else:
-            n, mean, m2 = 0, np.zeros(n_features), np.zeros((n_features, n_features))
-        out = []
-        for pdf in pdfs:
-            pdf = pdf.sort_values(["ts", "puid", "row_idx"])
-            for row in pdf.itertuples(index=False):
-                x = np.array(row.features, dtype=float)
-                score = 0.0
-                if n > n_features:
-                    cov = m2 / n
-                    vals, vecs = np.linalg.eigh(cov)
-                    order = np.argsort(vals)[::-1][:n_components]
-                    if np.all(vals[order] > 1e-12):
-                        proj = (x - mean) @ vecs[:, order]
-                        score = float(np.sum(proj**2 / vals[order]))
-                # Welford update; the weight of history is capped at max_n points.
-                n_eff = min(n, max_n - 1)
-                if n_eff < n:
-                    m2 = m2 * (n_eff / n)
-                n = n_eff + 1
-                delta = x - mean
-                mean = mean + delta / n
-                m2 = m2 + np.outer(delta, x - mean)
-                out.append((row.puid, row.ts, row.row_idx, key[0], score))
-        state.update((int(n), mean.tolist(), m2.ravel().tolist()))
-        yield pd.DataFrame(out, columns=["puid", "ts", "row_idx", "deployment", "outlier_score"])
-
-    return fn
-
-
-def stream_outlier_scores(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                          n_components: int = 3, max_n: int = 10000, n_features: int = 4) -> DataFrame:
-    """Score streamed instances against the running mean and covariance of earlier instances
-    of their deployment (state per deployment: count, mean, scatter)."""
-    work = work_dir or new_table_dir(spark, "stream_outliers")
-    raw = stream_table(spark, tables_dir, "pred_requests", max_files=1)
-    r, c = F.col("shape")[0], F.col("shape")[1]
-    ok = raw.filter((F.size("shape") == 2) & (r > 0) & (c == n_features) & (F.size("values") == r * c))
-    inst = ok.select("puid", "ts", "deployment", "values", F.explode(F.sequence(F.lit(0), r - 1)).alias("row_idx"))
-    inst = inst.select("puid", "ts", "deployment", F.col("row_idx").cast("int"), F.slice("values", F.col("row_idx") * n_features + 1, n_features).alias("features"))
-    inst = inst.filter(F.forall("features", lambda x: x.isNotNull()))
-    scored = inst.groupBy("deployment").applyInPandasWithState(
-        _outlier_state_fn(n_components, max_n, n_features),
-        "puid string, ts timestamp, row_idx int, deployment string, outlier_score double",
-        "n long, mean array<double>, m2 array<double>",
-        "append", GroupStateTimeout.NoTimeout,
-    )
-    out = os.path.join(work, "scores")
-    run_available(scored.writeStream.format("parquet").option("path", out).outputMode("append"), os.path.join(work, "_checkpoint"))
-    return spark.read.parquet(out)
-
-
 # ---------------------------------------------------------------- alert rules on the metric stream
 
-def stream_alert_states(spark: SparkSession, tables_dir: str, work_dir: str | None = None, lateness_minutes: int = 10) -> DataFrame:
+def stream_alert_states(spark: SparkSession, tables_dir: str, work_dir: str | None = None, lateness_minutes: int = 30) -> DataFrame:
     """Evaluate every active rule continuously as metric points stream in.
 
     Each micro-batch stores its points (keyed by batch id, so a replay
