@@ -30,8 +30,10 @@ END_ID = 2
 # Pieces that are packed together.
 GROUP_PIECES = 1500
 # Text that is tokenised at once, and distinct words whose ids a task remembers.
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 4 << 20
 KNOWN_WORDS = 1_000_000
+# Words that the tokenizer gets at once.
+WORD_BATCH = 5_000
 # A word that closes with punctuation, other than an apostrophe.
 CLOSED_WORD = r"^(?P<core>.*[\pL\pN])(?P<tail>[.,;:!?|$%&*#()]+)$"
 
@@ -45,8 +47,7 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer = _load(path)
         self._forget()
 
     def _forget(self) -> None:
@@ -58,9 +59,12 @@ class WordTokenizer:
         words = words.to_numpy(zero_copy_only=False)
         new = [w for w in words if w not in self.place]
         if new:
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            # The tokenizer's own results are large, so only their ids outlive a batch.
+            found = []
+            for i in range(0, len(new), WORD_BATCH):
+                found += [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(new[i : i + WORD_BATCH], add_special_tokens=False)]
             self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+            self.ids = np.concatenate([self.ids, *found])
             self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))])
         return np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
 
@@ -87,13 +91,17 @@ def _spans(flat: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.nda
     """The given spans of ``flat`` one after another, and where each begins, with the total at the end."""
     size = end - start
     ends = np.r_[0, np.cumsum(size)]
-    return flat[np.repeat(start - ends[:-1], size) + np.arange(ends[-1])], ends
+    at = np.repeat(start - ends[:-1], size)
+    at += np.arange(ends[-1])
+    return flat[at], ends
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(path: str) -> WordTokenizer:
-    """One per Python worker, which keeps its words from batch to batch."""
-    return WordTokenizer(path)
+def _load(path: str) -> Tokenizer:
+    """The tokenizer of a file, read once per Python worker."""
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
 
 
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:
@@ -120,11 +128,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     part = max(1, capacity // 4)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Its words go with the task; a worker that waits for the next one holds none.
+        words = WordTokenizer(tokenizer)
         for batch in batches:
             names, at = batch.column("doc_id"), 0
             for texts in _slices(pc.fill_null(batch.column("text"), "")):
                 rows = []
-                for i, ids in enumerate(_tokenizer(tokenizer).encode(texts), at):
+                for i, ids in enumerate(words.encode(texts), at):
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                     whole = len(ids) // capacity * capacity
                     cuts = [*range(0, whole, capacity), *range(whole, len(ids), part), len(ids)]
