@@ -10,6 +10,7 @@ windows rises and the pieces are dealt anew.
 from __future__ import annotations
 
 import heapq
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,7 +31,7 @@ END_ID = 2
 # Pieces that are packed together.
 GROUP_PIECES = 1500
 # Text that is tokenised at once, and distinct words whose ids a task remembers.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 KNOWN_WORDS = 1_000_000
 # Words that the tokenizer gets at once.
 WORD_BATCH = 5_000
@@ -98,7 +99,11 @@ def _spans(flat: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.nda
 
 @lru_cache(maxsize=1)
 def _load(path: str) -> Tokenizer:
-    """The tokenizer of a file, read once per Python worker."""
+    """The tokenizer of a file, read once per Python worker.
+
+    Spark already runs a task per core, so further threads would only take memory.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     return tokenizer
