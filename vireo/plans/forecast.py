@@ -37,6 +37,24 @@ def revenue_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return j.select("shop_id", "day", "revenue", F.col("_seen").isNull().alias("is_gap"))
 
 
+def revenue_month_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each shop's revenue of the month so far next to the same stretch of the month before.
+
+    Days are numbered 100 * month + day of month, so that both stretches are ranges of one
+    window: up to 30 numbers back never leaves a month, and 100 back is the month before.
+    """
+    r = _revenue(spark, tables_dir)
+    number = (F.year("day") * 12 + F.month("day")) * 100 + F.dayofmonth("day")
+    w = Window.partitionBy("shop_id").orderBy("_number")
+    known = F.sum(F.nanvl("revenue", F.lit(None).cast("double")))
+    r = r.withColumn("_number", number).select(
+        "shop_id", "day", F.add_months("day", -1).alias("previous_day"),
+        known.over(w.rangeBetween(-30, 0)).alias("month_to_date"), known.over(w.rangeBetween(-130, -100)).alias("previous_to_date"),
+    )
+    change = 100 * (F.col("month_to_date") - F.col("previous_to_date")) / F.col("previous_to_date")
+    return r.withColumn("change_percent", F.when(F.col("previous_to_date") != 0, change))
+
+
 def calendar_columns():
     wd = [F.when(F.col("weeknum") == i, 1).otherwise(0).cast("int").alias(f"wd_{i}") for i in range(1, WEEKDAYS + 1)]
     se = [F.when(F.col("season") == i, 1).otherwise(0).cast("int").alias(f"season_{i}") for i in range(1, SEASONS + 1)]

@@ -224,6 +224,24 @@ def task_run_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def workflow_backfill_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tasks of scheduled runs still to be run or rerun; runs that never started count too.
+
+    A workflow is due every 24 hours between its first and last run.
+    """
+    t = read_table(spark, tables_dir, "task_runs")
+    last = t.groupBy("dag_id", "execution_date", "task_id").agg(F.max_by("state", "try_number").alias("state"), F.max("try_number").alias("tries"))
+    due = t.groupBy("dag_id").agg(F.expr("explode(sequence(min(execution_date), max(execution_date), interval 24 hours))").alias("execution_date"))
+    started = t.select("dag_id", "execution_date", F.lit(True).alias("_started")).distinct()
+    slots = due.join(started, ["dag_id", "execution_date"], "full")
+    tasks = t.select("dag_id", "task_id").distinct()
+    plan = slots.join(tasks, "dag_id").join(last, ["dag_id", "execution_date", "task_id"], "left")
+    reason = F.when(F.col("tries").isNull(), "missing").otherwise(F.coalesce("state", F.lit("unknown")))
+    return plan.withColumn("reason", reason).filter(~F.col("reason").isin("success", "skipped", "running")).select(
+        "dag_id", "execution_date", "task_id", "reason", F.coalesce("tries", F.lit(0)).alias("tries"), F.col("_started").isNull().alias("whole_run")
+    )
+
+
 def shop_count_value_check(spark: SparkSession, tables_dir: str, tolerance: float = 0.1) -> DataFrame:
     """Per day: shops reporting revenue within ``tolerance`` of all known shops."""
     r = read_table(spark, tables_dir, "daily_revenue")

@@ -7,8 +7,12 @@ Parquet.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+from operator import and_, or_
+
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vireo.sources.workspace import new_table_dir
@@ -653,3 +657,115 @@ def metric_absence(spark: SparkSession, tables_dir: str) -> DataFrame:
     grid = raw.select("host").distinct().select("host", F.explode(time_grid(RANGE_START, RANGE_END, 60)).alias("minute"))
     return grid.join(present, ["host", "minute"], "left_anti")
 
+
+
+def sum_series_with_wildcards(spark: SparkSession, tables_dir: str, node: int = 1) -> DataFrame:
+    """Series whose dotted names agree without one node (by default the host), combined at each bucket."""
+    b = bucket_average(points(spark, tables_dir), FIVE_MIN).filter(F.col("avg_value").isNotNull())
+    name = F.array_join(F.filter(F.split(dotted_name(), r"\."), lambda _, i: i != node), ".")
+    return b.groupBy(name.alias("name"), "le", "bucket").agg(
+        F.sum("avg_value").alias("sum"), F.avg("avg_value").alias("avg"), F.count(F.lit(1)).alias("n_series")
+    )
+
+
+def range_change_functions(spark: SparkSession, tables_dir: str, lookback_seconds: int = 300) -> DataFrame:
+    """Change, last step, instant rate, changes and resets over the trailing window (t - lookback, t]."""
+    p = points(spark, tables_dir, ["requests_total", "active_tasks"]).filter(F.col("value").isNotNull())
+    w = Window.partitionBy(*SERIES_KEY).orderBy("ts")
+    v, prev = F.col("value"), F.col("_prev")
+    p = p.withColumn("_us", F.unix_micros("ts")).withColumn("_prev", F.lag("value").over(w)).withColumn("_dt", (F.col("_us") - F.lag("_us").over(w)) / 1e6)
+    p = p.withColumn("_changed", F.coalesce((v != prev).cast("int"), F.lit(0))).withColumn("_reset", F.coalesce((v < prev).cast("int"), F.lit(0)))
+    frame = Window.partitionBy(*SERIES_KEY).orderBy("_us").rangeBetween(-(lookback_seconds * 1_000_000 - 1), 0)
+
+    def pairs(flag):
+        # The earliest point's own pair reaches outside the window.
+        return (F.sum(flag).over(frame) - F.first(flag).over(frame)).cast("bigint")
+
+    several = F.count(F.lit(1)).over(frame) > 1
+    step = v - prev
+    return p.select(
+        "metric", "host", "job", "ts",
+        F.when(several, v - F.first("value").over(frame)).alias("delta"),
+        F.when(several, step).alias("idelta"),
+        F.when(several, F.when(v < prev, v).otherwise(step) / F.col("_dt")).alias("irate"),
+        pairs("_changed").alias("changes"), pairs("_reset").alias("resets"),
+    )
+
+
+def tag_condition(tag: str, operator: str, value) -> Column:
+    """One comparison of a series tag; never null.
+
+    ``=``, ``!=``: whole text; ``=~``, ``!~``: regular expression anywhere; ``<``, ``>``:
+    as numbers, false for other text; ``in``, ``not in``, ``iin``: value lists;
+    ``iwildcard``: whole text with ``*`` for any run.  A leading i ignores case.
+    """
+    c = F.col(tag)
+    if operator in ("<", ">"):
+        plain = c.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+        number = F.when(c == "+Inf", F.lit(float("inf"))).when(plain, c.try_cast("double"))
+        found = number < value if operator == "<" else number > value
+    elif operator == "iwildcard":
+        found = c.rlike("(?is)^" + ".*".join(re.escape(part) for part in value.split("*")) + r"\z")
+    elif operator == "iin":
+        found = F.lower(c).isin([v.lower() for v in value])
+    else:
+        found = {
+            "=": lambda: c == value, "!=": lambda: c != value, "=~": lambda: c.rlike(value), "!~": lambda: ~c.rlike(value),
+            "in": lambda: c.isin(value), "not in": lambda: ~c.isin(value),
+        }[operator]()
+    return F.coalesce(found, F.lit(False))
+
+
+def tag_filter(any_of: list[list[tuple]]) -> Column:
+    """True where all conditions of at least one group hold: AND binds tighter than OR."""
+    return reduce(or_, (reduce(and_, (tag_condition(*c) for c in group)) for group in any_of))
+
+
+# Dashboard filters by name: groups joined by OR, conditions in a group by AND.
+SERIES_FILTERS = {
+    "mixed": [[("job", "=", "gateway")], [("host", "=~", "-0[0-4]$"), ("metric", "!=", "mem_usage")]],
+    "excluded": [[("job", "!=", "gateway"), ("metric", "!~", "^request")]],
+    "bounds": [[("metric", "=", "request_latency_bucket"), ("le", ">", 0.1), ("le", "<", 5)]],
+    "iwildcard": [[("host", "iwildcard", "WORKER-*-00")]],
+    "iliteral_or": [[("metric", "iin", ["CPU_USAGE", "Mem_Usage"])]],
+    "not_literal_or": [[("job", "not in", ["gateway", "model-server"])]],
+}
+
+
+def series_tag_filters(spark: SparkSession, tables_dir: str, filters: dict | None = None) -> DataFrame:
+    """The series that each named tag filter selects."""
+    series = raw_points(spark, tables_dir).select(*SERIES_KEY).distinct()
+    names = F.array_compact(F.array(*[F.when(tag_filter(f), F.lit(name)) for name, f in (filters or SERIES_FILTERS).items()]))
+    return series.select(F.explode(names).alias("filter"), *SERIES_KEY)
+
+
+def host_load_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cpu usage per active task of each host and bucket, and its distance from the mean of the host's job."""
+    is_cpu = F.col("metric") == "cpu_usage"
+    both = _grid(spark, tables_dir, ["cpu_usage", "active_tasks"]).groupBy("host", "job", "bucket").agg(
+        F.max(F.when(is_cpu, F.col("avg_value"))).alias("cpu"), F.max(F.when(~is_cpu, F.col("avg_value"))).alias("tasks"), F.max(is_cpu).alias("_has_cpu")
+    )
+    ratio = both.filter("_has_cpu").withColumn("cpu_per_task", F.when(F.col("tasks") != 0, F.col("cpu") / F.col("tasks")))
+    peers = F.avg("cpu_per_task").over(Window.partitionBy("job", "bucket"))
+    return ratio.select("host", "job", "bucket", "cpu", "tasks", "cpu_per_task", (F.col("cpu_per_task") - peers).alias("above_job"))
+
+
+def _outside(value: str, band: str) -> Column:
+    """Beyond the (low, high) band by more than rounding."""
+    low, high, v = F.col(band)[0], F.col(band)[1], F.col(value)
+    return (v < low - F.abs(low) * 1e-9) | (v > high + F.abs(high) * 1e-9)
+
+
+def series_outside_percentile(spark: SparkSession, tables_dir: str, n: float = 95) -> DataFrame:
+    """Cpu series whose average, or any single bucket, lies outside the percentile band of all series."""
+    edges = F.array(F.lit(1 - n / 100), F.lit(n / 100))
+    g = _grid(spark, tables_dir, ["cpu_usage"]).filter(F.col("avg_value").isNotNull())
+    bands = g.groupBy("bucket").agg(F.percentile("avg_value", edges).alias("_band"))
+    series = g.join(bands, "bucket").groupBy("host", "job").agg(
+        F.avg("avg_value").alias("avg"), F.count(F.when(_outside("avg_value", "_band"), 1)).alias("buckets_outside")
+    )
+    # A global aggregate has exactly one row, so broadcasting it is bounded.
+    overall = series.agg(F.percentile("avg", edges).alias("_all")).withColumn("_one", F.lit(1))
+    return series.withColumn("_one", F.lit(1)).join(F.broadcast(overall), "_one").select(
+        "host", "job", "avg", _outside("avg", "_all").alias("average_outside"), "buckets_outside", (F.col("buckets_outside") > 0).alias("ever_outside")
+    )

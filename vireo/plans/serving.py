@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
 from vireo.operators.evaluation import auc, classification_metrics
+from vireo.operators.series import value_at_rank
 from vireo.sources.tables import read_table
 
 SEED = 42
@@ -281,3 +282,19 @@ def request_tags_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
         "puid", "ts", F.col("_m")["client"].alias("tags_client"), F.col("_m")["region"].alias("tags_region"),
         F.size("_m").cast("int").alias("_n"),
     ).select("puid", "ts", "tags_client", "tags_region", F.when(F.col("_n") >= 0, F.col("_n")).alias("n_keys"))
+
+
+def serving_hourly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, retries, unanswered requests, response time and reward per deployment and hour of the request."""
+    requests = read_table(spark, tables_dir, "pred_requests").groupBy("puid").agg(
+        F.min(F.struct("ts", "deployment")).alias("_first"), (F.count_distinct("ts") - 1).alias("_retries")
+    )
+    answers = read_table(spark, tables_dir, "pred_responses").groupBy("puid").agg(F.min("ts").alias("_answered"))
+    rewards = read_table(spark, tables_dir, "feedback").filter(F.col("reward").isNotNull()).groupBy("puid").agg(F.min(F.struct("ts", "reward"))["reward"].alias("_reward"))
+    ms = (F.unix_micros("_answered") - F.unix_micros("_first.ts")) / 1000
+    joined = requests.join(answers, "puid", "left").join(rewards, "puid", "left").withColumn("_ms", ms)
+    return joined.groupBy(F.col("_first.deployment").alias("deployment"), F.date_trunc("hour", "_first.ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("_retries").alias("retries"),
+        F.count(F.when(F.col("_answered").isNull(), 1)).alias("unanswered"), value_at_rank(0.95, "_ms").alias("p95_ms"),
+        F.count("_reward").alias("rewarded"), F.avg("_reward").alias("mean_reward"),
+    )
