@@ -46,3 +46,13 @@ def test_rules_and_trust(spark):
         (7, "bad.net", "/", None, "block"), (8, "alone.net", "/", None, "allow"), (9, "", "", None, "allow"), (10, "", "", None, "allow"), (10, "notorg", "/x", None, "allow"),
     ]
     assert judge_urls(spark.createDataFrame([], "page_id long, url string, html string"), RULES).count() == 0
+
+
+def test_distrust_reaches_every_host_beside_a_hot_one(spark):
+    link = '<a href="http://{}/">x</a>'
+    chain = [(i, f"http://a{i}.net/", link.format(f"a{i - 1}.net" if i else "b.com")) for i in range(4)] + [(100, "http://b.com/de/1", "")]
+    schema = "page_id long, url string, html string"
+    pages = spark.createDataFrame(chain, schema)
+    hot = spark.range(1000, 101_000).selectExpr("id AS page_id", "'http://hot.com/de/1' AS url", "'' AS html")
+    for table in (pages, pages.union(hot)):
+        assert {(r.verdict, r.trust) for r in judge_urls(table, RULES).where("page_id <= 100").collect()} == {("block", 0.0)}

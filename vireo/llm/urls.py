@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from vireo.sources.workspace import materialize
 
 DAMPING = 0.85
+# A host has settled when a step adds at most this share to what it has received.
 TOLERANCE = 1e-4
-MAX_ROUNDS = 30
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?((?:https?:)?//[^"'\s>]+)"""
 
@@ -43,29 +43,24 @@ def matching_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Colum
 
 
 def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING) -> DataFrame:
-    """``host`` and ``mass``: where a walk along ``links`` from the seeds is found.
+    """``host`` and ``mass``: how often walks along ``links`` from the seeds visit each host.
 
-    ``links`` has ``from``, ``to`` and ``n``; ``seeds`` has ``host`` and ``seed``.  With
-    probability ``1 - damping``, and wherever no link leads on, the walk starts over.
+    ``links`` has ``from``, ``to`` and ``n``; ``seeds`` has ``host`` and ``seed``, the
+    number of walks that start there.  A walk goes on with probability ``damping`` and ends
+    where no link leads on, so hosts that no link connects have no effect on each other.
     """
-    seeds = materialize(seeds.where("seed > 0"), "seeds")
-    total = seeds.agg(F.sum("seed")).first()[0]
-    ranks = seeds.select("host", F.col("seed").cast("double").alias("mass"))
-    if not total:
-        return ranks
     shares = links.join(links.groupBy("from").agg(F.sum("n").alias("all")), "from").select("from", "to", (F.col("n") / F.col("all")).alias("share"))
     shares = materialize(shares, "link-shares")
-    for _ in range(MAX_ROUNDS):
-        moved = shares.join(ranks, shares["from"] == ranks["host"]).groupBy(F.col("to").alias("host")).agg((damping * F.sum(F.col("share") * F.col("mass"))).alias("moved"))
-        moved = materialize(moved, "moved")
-        back = 1 - (moved.agg(F.sum("moved")).first()[0] or 0.0) / total
-        mass = F.coalesce("moved", F.lit(0.0)) + F.coalesce("seed", F.lit(0.0)) * back
-        after = materialize(moved.join(seeds, "host", "full").select("host", mass.alias("mass")), "ranks")
-        change = after.join(ranks.withColumnRenamed("mass", "was"), "host", "full").agg(F.sum(F.abs(F.coalesce("mass", F.lit(0.0)) - F.coalesce("was", F.lit(0.0))))).first()[0]
-        ranks = after
-        if change <= TOLERANCE * total:
-            break
-    return ranks
+    start = F.col("seed").cast("double")
+    visits = materialize(seeds.where("seed > 0").select("host", start.alias("mass"), start.alias("last")), "visits")
+    # Without a newly reached host all are reached; each then has to settle by its own measure.
+    while (visits.agg(F.max(F.col("last") / F.col("mass"))).first()[0] or 0.0) > TOLERANCE:
+        walking = visits.where("last > 0").select(F.col("host").alias("from"), "last")
+        moved = shares.join(walking, "from").groupBy(F.col("to").alias("host")).agg((damping * F.sum(F.col("share") * F.col("last"))).alias("moved"))
+        last = F.coalesce("moved", F.lit(0.0))
+        visits = visits.drop("last").join(moved, "host", "full").select("host", (F.coalesce("mass", F.lit(0.0)) + last).alias("mass"), last.alias("last"))
+        visits = materialize(visits.where("mass > 0"), "visits")
+    return visits.select("host", "mass")
 
 
 def host_links(pages: DataFrame) -> DataFrame:
