@@ -55,6 +55,19 @@ def test_languages(docs):
     assert identify_languages(foreign, models).first().rejected
 
 
+def test_large_script_leaves_rejection_on(docs):
+    rng = random.Random(3)
+    # Made-up languages: one with 3,000 letters to learn, and one that is never learned.
+    large = [(1000 + i, "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(300)), "wd") for i in range(100)]
+    unknown = [(i, " ".join(rng.choice(["timuk", "leram", "sodik", "nuvat", "kibor", "dalet"]) for _ in range(60))) for i in range(50)]
+    spark = docs.sparkSession
+    known = docs.select("doc_id", "text", "lang").union(spark.createDataFrame(large, "doc_id long, text string, lang string"))
+    for table in (known, known.where("lang IN ('xa', 'wd')")):
+        models = fit_languages(table)
+        assert identify_languages(spark.createDataFrame(unknown, "doc_id long, text string"), models).where("NOT rejected").count() == 0
+        assert identify_languages(table, models).where("rejected AND n_letters > 0").count() == 0
+
+
 def test_language_probabilities_add_up(docs):
     models = fit_languages(docs)
     letters = {ord(c) for text in WORDS.values() for c in text} | {ord(c) for c in "sn "}

@@ -22,11 +22,13 @@ from vireo.llm.sampling import sample_per_class
 from vireo.sources.workspace import materialize
 
 ORDER = 4
-# Documents per language that the models learn from; a fifth of them only calibrates.
+# Documents sampled per language; the models learn from four fifths of them.
 DOCS_PER_LANGUAGE = 1500
-# Rejection: this many times the excess cross-entropy that 99 % of known documents stay under,
-# and at least half the way to a model that knows nothing.
+# Rejection: at most this many times the excess cross-entropy that 99 % of a language's own
+# documents stay under, and at most halfway from there to where those of other languages begin.
 SLACK = 4.0
+# A few documents may hardly differ, so this share of the usual cross-entropy is always borne.
+BORNE = 1 / 3
 # Below about this many characters the cross-entropy of a text is mostly chance.
 SHORT = 50
 UNDETERMINED = "und"
@@ -172,19 +174,42 @@ def fit_languages(docs: DataFrame, per_language: int = DOCS_PER_LANGUAGE) -> Lan
     grams = np.frombuffer("".join(wide.index).encode("utf-32-le"), np.uint32).reshape(-1, ORDER)
     order = np.lexsort(grams.T[::-1])
     models = kneser_ney(grams[order], wide.to_numpy(float)[order], languages)
-    known = identify_languages(sample.where(calibrates), models).where("n_letters > 0 AND language = lang")
-    usual = {r[0]: r[1] for r in known.groupBy("lang").agg(F.expr("percentile(cross_entropy, 0.5)")).collect()}
-    models.usual = np.array([usual.get(x, -models.floor) for x in languages])
-    excess = F.lit(0.0)
-    for x, value in usual.items():
-        excess = F.when(F.col("lang") == x, F.col("cross_entropy") - value).otherwise(excess)
-    excess = excess * F.sqrt(F.col("n_letters") / (F.col("n_letters") + SHORT))
-    limits = {r[0]: r[1] for r in known.groupBy("lang").agg(F.percentile(excess, F.lit(0.99))).collect()}
-    halfway = (-models.floor - models.usual) / 2
-    models.limit = np.maximum([SLACK * limits.get(x, 0.0) for x in languages], halfway)
+    learned = sample.where(~calibrates).select("doc_id").distinct()
+    # The sample's size is bounded by ``per_language``, so every task can hold its ids.
+    calibrate(models, rows.where(F.col("lang").isNotNull()).join(F.broadcast(learned), "doc_id", "left_anti"))
     return models
 
 
+def calibrate(models: LanguageModels, docs: DataFrame) -> None:
+    """Set what is usual in each language and where rejection begins, from all of ``docs``.
+
+    A language without documents here rejects what fits it worse than chance.
+    """
+
+    @F.pandas_udf("n_letters long, entropy array<double>")
+    def measure(texts: pd.Series) -> pd.DataFrame:
+        codes = [letters_only(t) for t in texts]
+        return pd.DataFrame({"n_letters": [max(0, len(c) - ORDER + 1) for c in codes], "entropy": [models.cross_entropy(c) if len(c) else None for c in codes]})
+
+    measured = docs.select("lang", measure("text").alias("_m")).select("lang", "_m.*").where("n_letters > 0")
+    # Documents that fit another language better than their label tell nothing about either.
+    place = F.array_position(F.array(*map(F.lit, models.languages)), F.col("lang"))
+    measured = materialize(measured.where(F.array_position("entropy", F.array_min("entropy")) == place), "cross-entropies")
+    own = F.element_at("entropy", place.cast("int"))
+    usual = {r[0]: r[1] for r in measured.groupBy("lang").agg(F.percentile_approx(own, 0.5)).collect()}
+    models.usual = np.array([usual.get(x, -models.floor) for x in models.languages])
+    each = measured.select("lang", "n_letters", F.posexplode("entropy").alias("model", "entropy"))
+    excess = (F.col("entropy") - F.get(F.array(*map(F.lit, models.usual.tolist())), F.col("model"))) * F.sqrt(F.col("n_letters") / (F.col("n_letters") + SHORT))
+    spread = each.groupBy("lang", "model").agg(F.percentile_approx(excess, [0.01, 0.99])).collect()
+    most = {models.languages[i]: high for lang, i, (_, high) in spread if models.languages[i] == lang}
+    models.limit = np.zeros(len(models.languages))
+    for i, x in enumerate(models.languages):
+        if x in most:
+            others = [low for lang, model, (low, _) in spread if model == i and lang != x]
+            halfway = [(most[x] + max(most[x], low)) / 2 for low in others]
+            models.limit[i] = min([max(SLACK * most[x], BORNE * models.usual[i]), *halfway])
+
+
 def identify_languages(docs: DataFrame, models: LanguageModels | None) -> DataFrame:
     """Add ``language``, ``confidence`` (0 to 1), ``cross_entropy``, ``n_letters`` and ``rejected``.
 
