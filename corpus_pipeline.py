@@ -34,15 +34,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
+    """Keep one document of each near-duplicate group, that with the smallest id.
 
-    Of repeated rows with that id one stays.  Documents without an id can't be told
-    apart, so a group that has no other keeps one of them.
+    A row with an id goes before one without; of rows with the same id the first stays.
     """
-    groups = simhash_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = groups.select(F.col("doc_id").alias("_kept")).distinct()
-    chosen = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-    return chosen.dropDuplicates(["doc_id"]).select(COLUMNS)
+    # The key is written with the rows, so that it means the same row in every later read.
+    docs = materialize(docs.select(COLUMNS).withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col("_row").alias("row"))
+    groups = simhash_groups(docs.select(order.alias("doc_id"), "text"))
+    kept = groups.where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias("_row"))
+    return docs.join(kept, "_row", "left_semi").select(COLUMNS)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
