@@ -17,6 +17,14 @@ def test_article_without_its_surroundings():
     assert main_text(page) == f"A title {LONG} Short & sweet: été. End."
 
 
+def test_names_do_not_hide_articles():
+    assert main_text(f"<div class='layout with-sidebar'><article><p>{LONG}</p></article></div>") == LONG
+    assert main_text(f"<div class='sidebar'><main><p>{LONG}</p></main></div>") == LONG
+    assert main_text(f"<article><h2 id='related-work'>Related work</h2><p>{LONG}</p><h2 id='search'>Search</h2><p>{LONG}</p></article>") == f"Related work {LONG} Search {LONG}"
+    text = " ".join([LONG] * 4)
+    assert main_text(f"<div class='widget'><p>{text}</p><p>Short one.</p><p><a>{text}</a></p></div>") == text
+
+
 def test_page_without_article_element():
     page = f"<body><ul><li><a>One</a><li><a>Two</a></ul><div><h2>My title</h2><p>{LONG}</p><p>So.</p><p>{LONG}</p></div><div><a>Next page</a></div>"
     assert main_text(page) == f"My title {LONG} So. {LONG}"

@@ -16,61 +16,77 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Labelled blocks.  aside: stands in a menu, form, advert or the like; body: stands in an
-# article; then words and linked share of the block, of the one before and the one after.
+# Labelled blocks.  aside: stands in a menu, form or the like; named: stands in an element with
+# the name of such a part or an advert, which may still hold text; body: stands in an article; then words and linked share of the block, of the one before and the one after.
 LABELLED_BLOCKS = """
-aside body words linked words- linked- words+ linked+ keep
-1 0 1 1.0 0 0.0 1 1.0 0
-1 0 2 1.0 1 1.0 2 1.0 0
-1 0 12 0.0 3 1.0 60 0.0 0
-1 0 45 0.1 80 0.0 30 0.0 0
-1 0 150 0.0 90 0.0 0 0.0 0
-1 1 4 0.0 70 0.0 90 0.0 0
-1 1 35 0.0 60 0.0 12 0.0 0
-1 1 120 0.0 60 0.0 40 0.0 0
-1 1 3 1.0 3 1.0 3 1.0 0
-0 1 1 0.0 9 0.0 110 0.0 1
-0 1 7 0.0 12 0.0 85 0.0 1
-0 1 2 0.0 1 0.0 3 0.0 1
-0 1 1 0.0 0 0.0 0 0.0 1
-0 1 5 1.0 70 0.0 60 0.1 1
-0 1 60 0.1 8 0.0 75 0.0 1
-0 1 240 0.0 55 0.0 2 0.0 1
-0 1 18 0.9 35 0.2 40 0.0 1
-0 1 30 0.0 40 0.0 3 1.0 1
-0 1 9 0.0 0 0.0 2 1.0 1
-0 1 3 0.0 2 1.0 4 1.0 1
-0 1 6 1.0 5 1.0 7 1.0 1
-0 1 14 0.0 9 1.0 0 0.0 1
-0 1 2 1.0 30 0.0 0 0.0 1
-0 1 90 0.0 70 0.0 5 1.0 1
-0 0 1 1.0 1 1.0 1 1.0 0
-0 0 2 1.0 1 1.0 0 0.0 0
-0 0 1 1.0 60 0.0 2 1.0 0
-0 0 3 1.0 50 0.0 0 0.0 0
-0 0 10 1.0 0 0.0 40 0.0 0
-0 0 9 1.0 70 0.0 80 0.0 0
-0 0 15 0.0 80 0.0 3 1.0 1
-0 0 28 0.0 30 0.0 2 1.0 1
-0 0 6 1.0 5 1.0 7 1.0 0
-0 0 14 0.8 9 1.0 6 1.0 0
-0 0 3 0.0 2 1.0 4 1.0 0
-0 0 4 0.0 0 0.0 2 1.0 0
-0 0 5 0.0 6 0.0 4 0.0 0
-0 0 8 0.1 60 0.0 0 0.0 0
-0 0 25 0.7 80 0.0 50 0.0 0
-0 0 6 0.0 3 1.0 70 0.0 1
-0 0 2 0.0 0 0.0 25 0.1 1
-0 0 3 0.0 5 1.0 30 0.0 1
-0 0 2 0.0 25 0.1 14 0.0 1
-0 0 1 0.0 60 0.0 90 0.0 1
-0 0 7 0.0 80 0.0 95 0.0 1
-0 0 12 0.0 45 0.0 60 0.1 1
-0 0 22 0.0 5 0.0 30 0.0 1
-0 0 30 0.1 4 1.0 45 0.0 1
-0 0 60 0.0 0 0.0 0 0.0 1
-0 0 75 0.2 60 0.0 8 0.0 1
-0 0 130 0.0 2 1.0 3 1.0 1
+aside named body words linked words- linked- words+ linked+ keep
+1 0 0 1 1.0 0 0.0 1 1.0 0
+1 0 0 2 1.0 1 1.0 2 1.0 0
+1 0 0 12 0.0 3 1.0 60 0.0 0
+1 0 0 45 0.1 80 0.0 30 0.0 0
+1 0 0 150 0.0 90 0.0 0 0.0 0
+1 0 1 4 0.0 70 0.0 90 0.0 0
+1 0 1 35 0.0 60 0.0 12 0.0 0
+1 0 1 120 0.0 60 0.0 40 0.0 0
+1 0 1 3 1.0 3 1.0 3 1.0 0
+0 0 1 1 0.0 9 0.0 110 0.0 1
+0 0 1 7 0.0 12 0.0 85 0.0 1
+0 0 1 2 0.0 1 0.0 3 0.0 1
+0 0 1 1 0.0 0 0.0 0 0.0 1
+0 0 1 5 1.0 70 0.0 60 0.1 1
+0 0 1 60 0.1 8 0.0 75 0.0 1
+0 0 1 240 0.0 55 0.0 2 0.0 1
+0 0 1 18 0.9 35 0.2 40 0.0 1
+0 0 1 30 0.0 40 0.0 3 1.0 1
+0 0 1 9 0.0 0 0.0 2 1.0 1
+0 0 1 3 0.0 2 1.0 4 1.0 1
+0 0 1 6 1.0 5 1.0 7 1.0 1
+0 0 1 14 0.0 9 1.0 0 0.0 1
+0 0 1 2 1.0 30 0.0 0 0.0 1
+0 0 1 90 0.0 70 0.0 5 1.0 1
+0 0 0 1 1.0 1 1.0 1 1.0 0
+0 0 0 2 1.0 1 1.0 0 0.0 0
+0 0 0 1 1.0 60 0.0 2 1.0 0
+0 0 0 3 1.0 50 0.0 0 0.0 0
+0 0 0 10 1.0 0 0.0 40 0.0 0
+0 0 0 9 1.0 70 0.0 80 0.0 0
+0 0 0 15 0.0 80 0.0 3 1.0 1
+0 0 0 28 0.0 30 0.0 2 1.0 1
+0 0 0 6 1.0 5 1.0 7 1.0 0
+0 0 0 14 0.8 9 1.0 6 1.0 0
+0 0 0 3 0.0 2 1.0 4 1.0 0
+0 0 0 4 0.0 0 0.0 2 1.0 0
+0 0 0 5 0.0 6 0.0 4 0.0 0
+0 0 0 8 0.1 60 0.0 0 0.0 0
+0 0 0 25 0.7 80 0.0 50 0.0 0
+0 0 0 6 0.0 3 1.0 70 0.0 1
+0 0 0 2 0.0 0 0.0 25 0.1 1
+0 0 0 3 0.0 5 1.0 30 0.0 1
+0 0 0 2 0.0 25 0.1 14 0.0 1
+0 0 0 1 0.0 60 0.0 90 0.0 1
+0 0 0 7 0.0 80 0.0 95 0.0 1
+0 0 0 12 0.0 45 0.0 60 0.1 1
+0 0 0 22 0.0 5 0.0 30 0.0 1
+0 0 0 30 0.1 4 1.0 45 0.0 1
+0 0 0 60 0.0 0 0.0 0 0.0 1
+0 0 0 75 0.2 60 0.0 8 0.0 1
+0 0 0 130 0.0 2 1.0 3 1.0 1
+0 1 0 2 0.0 1 1.0 25 0.0 0
+0 1 0 8 0.0 5 1.0 60 0.0 0
+0 1 0 22 0.0 2 1.0 2 0.0 0
+0 1 0 35 0.0 40 0.0 30 0.0 0
+0 1 0 3 1.0 3 1.0 3 1.0 0
+0 1 0 70 0.9 3 1.0 60 0.0 0
+0 1 0 60 0.0 2 0.0 80 0.0 1
+0 1 0 90 0.1 60 0.0 3 1.0 1
+0 1 0 200 0.0 0 0.0 0 0.0 1
+0 1 1 4 0.0 70 0.0 90 0.0 0
+0 1 1 12 0.0 60 0.0 45 0.0 0
+0 1 1 35 0.0 60 0.0 12 0.0 0
+0 1 1 5 1.0 30 0.0 4 1.0 0
+0 1 1 80 0.9 60 0.0 40 0.0 0
+0 1 1 60 0.0 40 0.0 90 0.0 1
+0 1 1 120 0.1 8 0.0 75 0.0 1
 """
 
 ASIDE = frozenset("nav footer aside form menu dialog button select textarea".split())
@@ -80,30 +96,37 @@ BLOCK = frozenset(
     "header hr html li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Words of a class, id or role that name a part of the page beside its article.
-ASIDE_WORD = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|login|masthead|menu|modal|nav\w*|"
-    r"newsletter|notices?|pagination|popup|promo\w*|related|repl(?:y|ies)|search|shar(?:e|ing)|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+# Classes, ids and roles, as a whole, that name a part of the page beside its article.
+ASIDE_NAME = re.compile(
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?(?:-(?:banner|bar|consent|notice))?|disqus|footer|gdpr|login|masthead|menu|modal|nav\w*|"
+    r"newsletter|notices?|pagination|popup|promo\w*|related|repl(?:y|ies)|search|shar(?:e|ing)|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget",
     re.IGNORECASE,
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+
+def has_aside_name(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether a class, id or role says so; a heading's id only repeats its words."""
+    names = (name for k, v in attrs if v and (k in ("class", "role") or (k == "id" and tag not in HEADINGS)) for name in v.split())
+    return any(map(ASIDE_NAME.fullmatch, names))
 
 
 class BlockReader(HTMLParser):
-    """Collects ``(text, aside, body, words, linked words)`` for each text block."""
+    """Collects ``(text, aside, named, body, words, linked words)`` for each text block."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, bool, bool, int, int]] = []
-        # Open elements: name, then whether text in it is silent, aside, in an article, linked.
-        self.open: list[tuple[str, bool, bool, bool, bool]] = [("", False, False, False, False)]
+        self.blocks: list[tuple[str, bool, bool, bool, int, int]] = []
+        # Open elements: name, then whether text in it is silent, aside, under an aside's name, in an article, linked.
+        self.open: list[tuple[str, bool, bool, bool, bool, bool]] = [("", False, False, False, False, False)]
         self.text: list[str] = []
         self.linked = 0
 
     def end_block(self) -> None:
         words = "".join(self.text).split()
         if words:
-            _, _, aside, body, _ = self.open[-1]
-            self.blocks.append((" ".join(words), aside, body, len(words), min(self.linked, len(words))))
+            _, _, aside, named, body, _ = self.open[-1]
+            self.blocks.append((" ".join(words), aside, named, body, len(words), min(self.linked, len(words))))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -117,11 +140,12 @@ class BlockReader(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        _, silent, aside, body, linked = self.open[-1]
-        named = any(v and k in ("class", "id", "role") and ASIDE_WORD.search(v) for k, v in attrs)
+        _, silent, aside, named, body, linked = self.open[-1]
         own = tag in ("article", "main")
-        aside = aside or tag in ASIDE or (named and tag not in ("html", "body", "article", "main")) or (tag == "header" and not body)
-        self.open.append((tag, silent or tag in SILENT, aside, body or own, linked or tag == "a"))
+        # An article is one whatever the elements around it are called.
+        named = not own and (named or (tag not in ("html", "body") and has_aside_name(tag, attrs)))
+        aside = aside or tag in ASIDE or (tag == "header" and not body)
+        self.open.append((tag, silent or tag in SILENT, aside, named, body or own, linked or tag == "a"))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -143,7 +167,7 @@ class BlockReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open[-1][1]:
             self.text.append(data)
-            if self.open[-1][4]:
+            if self.open[-1][5]:
                 self.linked += len(data.split())
 
 
@@ -177,10 +201,10 @@ def main_text(html: str | None) -> str:
     reader.feed(html or "")
     reader.close()
     reader.end_block()
-    size = [(0, 0.0), *((words, linked / words) for _, _, _, words, linked in reader.blocks), (0, 0.0)]
+    size = [(0, 0.0), *((words, linked / words) for *_, words, linked in reader.blocks), (0, 0.0)]
     kept = []
-    for i, (text, aside, body, _, _) in enumerate(reader.blocks, 1):
-        row, node = (aside, body, *size[i], *size[i - 1], *size[i + 1]), block_tree()
+    for i, (text, aside, named, body, _, _) in enumerate(reader.blocks, 1):
+        row, node = (aside, named, body, *size[i], *size[i - 1], *size[i + 1]), block_tree()
         while isinstance(node, tuple):
             column, limit, low, high = node
             node = low if row[column] <= limit else high
