@@ -183,6 +183,8 @@ def test_shards_are_even_and_narrow(docs, tmp_path):
 def test_packing_keeps_every_token(docs):
     spark = docs.sparkSession
     odd = ["It's DON'T, e.g. 'quoted'. x.'s", "ÉTÉ n°5.!? ...", "a\u00a0b\u2003c\x1cd", "tab\tnew\nline!!", "İstanbul ΣΑΣ e\u0301."]
+    # Made-up texts that hold special tokens, or nearly so.
+    odd += ["One text.<|endoftext|>Another <|startoftext|> one<|endoftext|>.", "No TOKEN: <|ENDOFTEXT|> <|endoftext |>"]
     more = spark.createDataFrame([(1000 + i, t) for i, t in enumerate(odd)], "doc_id long, text string")
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL").distinct().union(more)
     pieces = packing.pack_pieces(packing.token_pieces(texts, tokenizer_path(), capacity=256), capacity=256).toPandas()

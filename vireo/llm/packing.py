@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -40,7 +41,7 @@ CLOSED_WORD = r"^(?P<core>.*[\pL\pN])(?P<tail>[.,;:!?|$%&*#()]+)$"
 
 
 class WordTokenizer:
-    """Token ids of texts, for tokenizers that ignore ASCII case and white space.
+    """Token ids of texts, for tokenizers that ignore ASCII case (but in special tokens) and white space.
 
     No token may span white space, or the border between a letter or digit and closing
     punctuation.  Each distinct word is then tokenised once and remembered, as far as
@@ -49,6 +50,7 @@ class WordTokenizer:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = _load(path)
+        self.special = "|".join(re.escape(t.content.lower()) for t in self.tokenizer.get_added_tokens_decoder().values())
         self._forget()
 
     def _forget(self) -> None:
@@ -73,7 +75,9 @@ class WordTokenizer:
         """The ids of each text, in order."""
         if len(self.place) > KNOWN_WORDS:
             self._forget()
-        split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        # In lower case, what only resembles a special token would become one.
+        lower = pc.ascii_lower(texts)
+        split = pc.ascii_split_whitespace(pc.if_else(pc.match_substring_regex(lower, self.special), texts, lower))
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary
         parts = pc.extract_regex(words, CLOSED_WORD)
@@ -104,9 +108,7 @@ def _load(path: str) -> Tokenizer:
     Spark already runs a task per core, so further threads would only take memory.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(path)
 
 
 def _slices(texts: pa.Array) -> Iterator[pa.Array]:
