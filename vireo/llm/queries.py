@@ -11,6 +11,7 @@ from vireo.llm.html_text import extract_text
 from vireo.llm.language import fit_languages, identify_languages
 from vireo.llm.mixing import mix_sources
 from vireo.llm.packing import pack_pieces, token_pieces
+from vireo.llm.periodic import word_runs
 from vireo.llm.quality import fit_quality, score_quality
 from vireo.llm.sampling import held_out
 from vireo.llm.sharding import hilbert_shards
@@ -93,3 +94,23 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of embeddings with the same label."""
     return vector_groups(read_table(spark, tables_dir, "embeddings"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How many runs of periodic words each document has, the longest of them, and digests of all and of the text without repeats."""
+    found = word_runs(docs.select("doc_id", "text"))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    # The longest run; of equal ones that which starts first, then that of the smallest period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    best = found.withColumn("_best", longest)
+    length, start, period = F.col("_best.length"), -F.col("_best.col2"), -F.col("_best.col3")
+    return best.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).cast("long").alias("exponent_milli"),
+        F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
