@@ -37,3 +37,11 @@ def ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     """The numbers ``start[i]`` to ``start[i] + size[i] - 1`` for every i, one after another."""
     ends = np.cumsum(size)
     return np.repeat(start - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts (strings or binary, none null) in a row, and where each begins and how long it is."""
+    ends = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+    begin = (ends - ends[0]).astype(np.int64)
+    return data, begin[:-1], np.diff(begin)

@@ -13,6 +13,7 @@ from vireo.llm.mixing import mix_sources
 from vireo.llm.packing import pack_pieces, token_pieces
 from vireo.llm.periodic import word_runs
 from vireo.llm.quality import fit_quality, score_quality
+from vireo.llm.repeats import remove_repeats
 from vireo.llm.sampling import held_out
 from vireo.llm.sharding import hilbert_shards
 from vireo.llm.simhash import simhash_groups
@@ -114,3 +115,9 @@ def run_digests(docs: DataFrame) -> DataFrame:
         F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of the rest."""
+    found = remove_repeats(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
