@@ -30,9 +30,10 @@ from vireo.sources.workspace import materialize
 
 LENGTH = 100
 GRAM = 40
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 # Text whose spans are sorted by one task at a time.
-PART_BYTES = 32 << 20
+PART_BYTES = 16 << 20
+MAX_TASKS = 50_000
 # Documents in which very frequent q-grams are looked for.  Those are spread over all parts, which
 # changes no result, only where it is found.
 SAMPLE_DOCS = 4_000
@@ -85,42 +86,40 @@ def _spans(data: np.ndarray, begin: np.ndarray, size: np.ndarray, length: int, g
     return first, count, grams[place[new]], both * np.uint64(2 * length + 1) + count.astype(np.uint64)
 
 
-def _refine(ids: np.ndarray, by: int) -> np.ndarray:
-    """Sort each bucket by the bucket numbers ``by`` places later; 0 is for starts that are alone."""
-    later = np.zeros_like(ids)
-    later[: max(0, len(ids) - by)] = ids[by:]
-    shared = np.flatnonzero((ids > 0) & (later > 0))
-    return _buckets(len(ids), shared, ids[shared] << 32 | later[shared])
-
-
-def _buckets(n: int, at: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    _, bucket, count = np.unique(codes, return_inverse=True, return_counts=True)
-    out = np.zeros(n, np.int64)
-    out[at] = np.where(count[bucket] > 1, bucket + 1, 0)
+def _buckets(codes: np.ndarray) -> np.ndarray:
+    """Bucket numbers from 1 for equal codes; 0 is for those alone in their bucket."""
+    out = np.zeros(len(codes), np.int64)
+    # Counts of hashes find most places that are alone without sorting them.
+    bits = len(codes).bit_length() + 2
+    slot = (_join(codes, 0) >> np.uint64(64 - bits)).astype(np.int64)
+    shared = np.bincount(slot, minlength=1 << bits)[slot] > 1
+    _, bucket, count = np.unique(codes[shared], return_inverse=True, return_counts=True)
+    out[shared] = np.where(count[bucket] > 1, bucket + 1, 0)
     return out
 
 
-def _repeated(data: np.ndarray, first: np.ndarray, count: np.ndarray, doc: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
+def _repeated(data: np.ndarray, first: np.ndarray, count: np.ndarray, doc: np.ndarray, start: np.ndarray, length: int, gram: int) -> np.ndarray:
     """For all starts of the stretches laid out in ``data``: whether the same bytes start earlier, by document and place."""
-    padded = np.r_[data, np.zeros(8, np.uint8)].astype(np.int64)
-    ids = np.zeros(len(data), np.int64)
-    for i in range(min(7, length)):
-        ids = ids << 8 | padded[i : i + len(data)]
-    ids, reached = _buckets(len(data), np.arange(len(data)), ids), min(7, length)
-    while reached < length:
-        step = min(reached, length - reached)
-        ids, reached = _refine(ids, step), reached + step
-    at = ranges(first, count)
-    bucket, doc, place = ids[at], np.repeat(doc, count), ranges(start, count)
-    order = np.lexsort((place, doc, bucket))
-    later = np.r_[False, bucket[order][1:] == bucket[order][:-1]][: len(order)] & (bucket[order] > 0)
-    out = np.empty(len(at), bool)
-    out[order] = later
+    (grams,) = _depth(data, gram)
+    later = _buckets(grams)
+    at, which = ranges(first, count), np.arange(count.sum())
+    buckets, depth = later[at], gram
+    while depth < length and len(which):
+        # Starts that still share a bucket are sorted by the q-gram's bucket further on.
+        depth = min(depth + gram, length)
+        further = later[at[which] + depth - gram]
+        which, buckets, further = (x[(buckets > 0) & (further > 0)] for x in (which, buckets, further))
+        buckets = _buckets((buckets << 32 | further).view(np.uint64))
+    which, buckets = which[buckets > 0], buckets[buckets > 0]
+    order = np.lexsort((ranges(start.astype(np.int64), count)[which], np.repeat(doc, count)[which], buckets))
+    out = np.zeros(len(at), bool)
+    out[which[order]] = _same_as_before(buckets[order])
     return out
 
 
 def _part(codes: np.ndarray, parts: int) -> np.ndarray:
-    return ((codes >> np.uint64(33)) * np.uint64(parts) >> np.uint64(31)).astype(np.int32)
+    """Deals numbers evenly to parts; those of smallest q-grams are mostly low, so they are mixed first."""
+    return ((_join(codes, 0) >> np.uint64(33)) * np.uint64(parts) >> np.uint64(31)).astype(np.int32)
 
 
 def _by_part(part: np.ndarray, columns: dict[str, np.ndarray], data: tuple[np.ndarray, np.ndarray] | None = None) -> pa.RecordBatch:
@@ -209,7 +208,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         # What repeats within a slice is settled: it goes on with a negative count, anywhere.
         for doc, start, count, bucket, content in _spans_of(batches, length, gram):
             again = _same_as_before(bucket, content)
-            part = _part(np.where(again, _join(start.astype(np.uint64), 0), np.where(np.isin(bucket, frequent), content, bucket)), parts)
+            part = _part(np.where(again, start.astype(np.uint64), np.where(np.isin(bucket, frequent), content, bucket)), parts)
             yield _by_part(part, {"doc": doc, "start": start, "count": np.where(again, -count, count), "bucket": np.where(again, 0, bucket), "content": np.where(again, 0, content)})
 
     def settle(table: pa.Table) -> pa.Table:
@@ -223,7 +222,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return _places(doc[kept], start[kept], np.abs(count[kept]), bucket[kept], again[kept])
 
     spread_schema = "part int, doc binary, start binary, count binary, bucket binary, content binary"
-    spans = materialize(texts.mapInArrow(spread, spread_schema).groupBy("part").applyInArrow(settle, PLACES), "spans")
+    spans = materialize(texts.mapInArrow(spread, spread_schema).repartition(min(parts, MAX_TASKS), "part").groupBy("part").applyInArrow(settle, PLACES), "spans")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = ZstdCompressor(level=1)
@@ -254,7 +253,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield _by_part(_part(bucket[rest], parts), {"doc": doc[rest], "start": start[rest], "count": count[rest]}, (content, size[rest]))
             content = data[ranges((begin[row] + start)[often], size[often])]
             first, count = (np.cumsum(size[often]) - size[often]), count[often]
-            again = _repeated(content, first, count, doc[often], start[often], length)
+            again = _repeated(content, first, count, doc[often], start[often], length, gram)
             at = ranges(first, count)
             doc, start = np.repeat(doc[often], count), ranges(start[often].astype(np.int64), count).astype(np.int32)
             (own,) = _depth(content, length)
@@ -266,7 +265,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         known = count < 0
         size = np.where(known, 0, count.astype(np.int64) + length - 1)
         first = np.cumsum(size) - size
-        again = _repeated(data, first[~known], count[~known], doc[~known], start[~known], length)
+        again = _repeated(data, first[~known], count[~known], doc[~known], start[~known], length, gram)
         every = np.repeat(doc[~known], count[~known]), ranges(start[~known].astype(np.int64), count[~known])
         doc, start = (np.r_[a, b[again]] for a, b in zip((doc[known], start[known]), every))
         order = np.lexsort((start, doc))
@@ -295,7 +294,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     unsure = spans.where("bucket IS NOT NULL").groupBy("doc").agg(listed)
     held = texts.mapInArrow(pack, "_doc long, packed binary").join(unsure, F.col("_doc") == F.col("doc")).select("doc", "packed", "places")
     cuts = held.mapInArrow(cut, "part int, doc binary, start binary, count binary, data binary")
-    refined = cuts.groupBy("part").applyInArrow(refine, PLACES)
+    refined = cuts.repartition(min(parts, MAX_TASKS), "part").groupBy("part").applyInArrow(refine, PLACES)
     repeats = spans.where("bucket IS NULL").union(refined).groupBy("doc").agg(listed)
     every = docs.select("doc_id", "_doc", "text").mapInArrow(pack, f"doc_id {kind}, _doc long, packed binary")
     whole = every.join(repeats, F.col("_doc") == F.col("doc"), "left").select("doc_id", "packed", "places")
