@@ -13,6 +13,7 @@ from vireo.llm.mixing import mix_sources
 from vireo.llm.packing import pack_pieces, token_pieces
 from vireo.llm.periodic import word_runs
 from vireo.llm.quality import fit_quality, score_quality
+from vireo.llm.ranked_search import search
 from vireo.llm.repeats import remove_repeats
 from vireo.llm.sampling import held_out
 from vireo.llm.sharding import hilbert_shards
@@ -121,3 +122,8 @@ def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats earlier text, and a digest of the rest."""
     found = remove_repeats(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=10)
