@@ -39,9 +39,9 @@ def plain(docs: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
     return out
 
 
-@pytest.mark.parametrize("block, chunk, query_bytes", [(32, 400_000, 1 << 20), (2, 200, 150)])
+@pytest.mark.parametrize("block, chunk, query_bytes", [(32, 6_000_000, 1 << 18), (2, 700, 150)])
 def test_equals_plain_scores(spark, monkeypatch, block, chunk, query_bytes):
-    for name, value in (("BLOCK_DOCS", block), ("CHUNK_TERMS", chunk), ("QUERY_BYTES", query_bytes), ("SEED_DOCS", 20)):
+    for name, value in (("BLOCK_DOCS", block), ("CHUNK_CELLS", chunk), ("QUERY_BYTES", query_bytes), ("SEED_DOCS", 20)):
         monkeypatch.setattr(ranked_search, name, value)
     rng = random.Random(block)
     vocabulary = ["".join(rng.choice("abcdeÉñ9") for _ in range(rng.randint(1, 4))) for _ in range(60)]

@@ -16,21 +16,20 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vireo.llm.batches import ranges
 from vireo.operators.relational import top_k_per_group
 from vireo.sources.workspace import materialize
 
 # Everything but digits, letters and what lies beyond ASCII parts terms; A-Z become small.
 TERM_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 BLOCK_DOCS = 32
-CHUNK_TERMS = 400_000
-# Text of queries that is searched in one pass over the documents.
-QUERY_BYTES = 1 << 20
+# Documents times terms of a chunk's table.
+CHUNK_CELLS = 6_000_000
+# Text of queries that is searched in one pass over the documents; it bounds their terms.
+QUERY_BYTES = 1 << 18
 # Documents that give a first lower bound of each query's k-th score.
 SEED_DOCS = 4_000
 
@@ -46,61 +45,53 @@ class Queries:
         self.items = [item for item, _ in texts]
         counts = [Counter(terms(text)) for _, text in texts]
         self.vocabulary = {t: i for i, t in enumerate(sorted(set().union(*counts)))}
-        self.terms = [np.array([self.vocabulary[t] for t in c], np.int64) for c in counts]
-        self.counts = [np.array(list(c.values()), np.int64) for c in counts]
+        self.terms = [np.array([self.vocabulary[t] for t in sorted(c)], np.int64) for c in counts]
+        self.counts = [np.array([c[t] for t in sorted(c)], np.float64) for c in counts]
+        # For each term, those that occur in the same queries.
+        together = [[] for _ in self.vocabulary]
+        for held in self.terms:
+            for t in held.tolist():
+                together[t].append(held)
+        self.related = [np.unique(np.concatenate(x)) for x in together]
 
 
 class _Chunk:
-    """Documents as rows of (term, weight), with each term's posting list in blocks of similar documents."""
+    """Documents as rows of term weights, with each term's posting list in blocks of similar documents."""
 
-    def __init__(self, doc_ids: np.ndarray, size: np.ndarray, term: np.ndarray, weight: np.ndarray, n_terms: int) -> None:
-        self.doc_ids, self.size, self.term, self.weight = doc_ids, size, term, weight
-        self.begin = np.cumsum(size) - size
+    def __init__(self, doc_ids: np.ndarray, size: np.ndarray, term: np.ndarray, weight: np.ndarray, related: list[np.ndarray]) -> None:
+        self.related, self.summaries = related, {}
         doc = np.repeat(np.arange(len(size)), size)
+        weights = np.zeros((len(size), len(related)))
+        weights[doc, term] = weight
         # Documents on the same sides of most of these planes are alike.
-        planes = np.random.default_rng(3).choice([-1.0, 1.0], (12, n_terms))
-        signs = [np.bincount(doc, weight * plane[term], len(size)) > 0 for plane in planes]
-        likeness = sum(side.astype(np.int64) << i for i, side in enumerate(signs))
-        order = np.lexsort((likeness[doc], term))
-        self.postings = doc[order]
-        self.lists = np.searchsorted(term[order], np.arange(n_terms + 1))
-        self.highest = np.zeros(n_terms, np.int64)
-        np.maximum.at(self.highest, term, weight)
-        self.summaries: dict[int, tuple[np.ndarray, ...]] = {}
-
-    def rows(self, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places of all terms of some documents, and for each the number of its document among them."""
-        return ranges(self.begin[docs], self.size[docs]), np.repeat(np.arange(len(docs)), self.size[docs])
-
-    def blocks(self, term: int) -> tuple[np.ndarray, ...]:
-        """The posting list of a term, and its blocks' largest weights: block, term and weight."""
+        sides = weights @ np.random.default_rng(3).choice([-1.0, 1.0], (len(related), 12)) > 0
+        order = np.argsort(sides @ (1 << np.arange(12)), kind="stable")
+        self.doc_ids, self.weights = doc_ids[order], weights[order]
+        self.highest = self.weights.max(axis=0, initial=0)
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        by_term = np.lexsort((place[doc], term))
+        self.postings = np.split(place[doc][by_term], np.searchsorted(term[by_term], np.arange(1, len(related))))
+
+    def summary(self, term: int) -> np.ndarray:
+        """For each block of the term's list the largest weight of every term that is asked for together with it."""
         if term not in self.summaries:
-            docs = self.postings[self.lists[term] : self.lists[term + 1]]
-            at, which = self.rows(docs)
-            key = (which // BLOCK_DOCS) << 32 | self.term[at]
-            order = np.argsort(key, kind="stable")
-            key = key[order]
-            cuts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][: len(key)])
-            largest = np.maximum.reduceat(self.weight[at][order], cuts) if len(cuts) else self.weight[:0]
-            self.summaries[term] = docs, key[cuts] >> 32, key[cuts] & 0xFFFFFFFF, largest
+            docs = self.postings[term]
+            rows = self.weights[docs[:, None], self.related[term]]
+            self.summaries[term] = np.maximum.reduceat(rows, np.arange(0, len(docs), BLOCK_DOCS), axis=0)
         return self.summaries[term]
 
     def search(self, asked: np.ndarray, counts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-        """Documents that may score ``least`` or more, and their exact scores."""
+        """Documents that may score ``least`` or more, and their exact scores (sums stay far below 2**53)."""
         most = self.highest[asked] * counts
         order = np.argsort(most, kind="stable")
-        needed = asked[order][np.cumsum(most[order]) >= least]
-        query = np.zeros(len(self.highest), np.int64)
-        query[asked] = counts
-        found = []
-        for t in needed[self.highest[needed] > 0].tolist():
-            docs, block, term, largest = self.blocks(t)
-            bound = np.bincount(block, query[term] * largest)
-            found.append(docs[np.repeat(bound >= least, BLOCK_DOCS)[: len(docs)]])
-        docs = np.unique(np.concatenate(found)) if found else np.empty(0, np.int64)
-        at, which = self.rows(docs)
-        # Sums stay far below 2**53, so they are exact.
-        return docs, np.bincount(which, query[self.term[at]] * self.weight[at], len(docs)).astype(np.int64)
+        needed = order[(np.cumsum(most[order]) >= least) & (most[order] > 0)]
+        read = np.zeros(len(self.doc_ids), bool)
+        for t in asked[needed].tolist():
+            bound = self.summary(t)[:, np.searchsorted(self.related[t], asked)] @ counts
+            read[self.postings[t][np.repeat(bound >= least, BLOCK_DOCS)[: len(self.postings[t])]]] = True
+        docs = np.flatnonzero(read)
+        return self.doc_ids[docs], (self.weights[docs[:, None], asked] @ counts).astype(np.int64)
 
 
 def _best(doc_ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -157,34 +148,26 @@ def _search_block(docs: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         weights[term] = math.floor(1000 * math.log((2 * texts + 2) / (2 * held + 1)))
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunk]:
-        held, size = [], 0
+        step = max(1, CHUNK_CELLS // max(1, len(weights)))
         for batch in batches:
-            held.append(batch)
-            size += len(batch.column("term").flatten())
-            if size >= CHUNK_TERMS:
-                yield chunk(pa.Table.from_batches(held))
-                held, size = [], 0
-        if held:
-            yield chunk(pa.Table.from_batches(held))
-
-    def chunk(table: pa.Table) -> _Chunk:
-        table = table.combine_chunks()
-        size = np.diff(table["term"].combine_chunks().offsets.to_numpy()).astype(np.int64)
-        term, times = (table[c].combine_chunks().flatten().to_numpy().astype(np.int64) for c in ("term", "times"))
-        length = 25 + 75 * table["n"].to_numpy() * texts // total
-        weight = weights[term] * (1_000_000_000 * times // (1000 * times + 8 * np.repeat(length, size)))
-        return _Chunk(table["doc_id"].to_numpy(), size, term, weight, len(weights))
+            for at in range(0, len(batch), step):
+                part = batch.slice(at, step)
+                size = np.diff(part.column("term").offsets.to_numpy()).astype(np.int64)
+                term, times = (part.column(c).flatten().to_numpy().astype(np.int64) for c in ("term", "times"))
+                length = 25 + 75 * part.column("n").to_numpy() * texts // total
+                weight = weights[term] * (1_000_000_000 * times // (1000 * times + 8 * np.repeat(length, size)))
+                yield _Chunk(part.column("doc_id").to_numpy(), size, term, weight, asked.related)
 
     def ranked(least: np.ndarray):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             best = [(np.empty(0, np.int64),) * 2 for _ in asked.items]
             floor = least.copy()
             for part in chunks(batches):
                 for i, (held, counts) in enumerate(zip(asked.terms, asked.counts)):
-                    rows, scores = part.search(held, counts, floor[i])
-                    rows, scores = rows[scores >= floor[i]], scores[scores >= floor[i]]
-                    if len(rows):
-                        best[i] = _best(np.r_[best[i][0], part.doc_ids[rows]], np.r_[best[i][1], scores], k)
+                    ids, scores = part.search(held, counts, floor[i])
+                    ids, scores = ids[scores >= floor[i]], scores[scores >= floor[i]]
+                    if len(ids):
+                        best[i] = _best(np.r_[best[i][0], ids], np.r_[best[i][1], scores], k)
                         if len(best[i][1]) == k:
                             floor[i] = max(floor[i], best[i][1][-1])
             number = np.repeat(np.arange(len(best)), [len(ids) for ids, _ in best])
@@ -199,6 +182,6 @@ def _search_block(docs: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     first = seeds.mapInArrow(ranked(least), "number long, doc_id long, score long").groupBy("number", "doc_id").agg(F.max("score").alias("score"))
     for r in top_k_per_group(first, ["number"], [F.desc("score"), F.col("doc_id")], k).where(F.col("rank") == k).collect():
         least[r.number] = r.score
-    kind = queries.schema["item_id"].dataType
-    names = queries.sparkSession.createDataFrame([(i, item) for i, item in enumerate(asked.items)], f"number long, item_id {kind.simpleString()}")
+    schema = f"number long, item_id {queries.schema['item_id'].dataType.simpleString()}"
+    names = queries.sparkSession.createDataFrame(pa.table({"number": pa.array(range(len(asked.items)), pa.int64()), "item_id": asked.items}), schema)
     return rows.mapInArrow(ranked(least), "number long, doc_id long, score long").join(F.broadcast(names), "number").select("item_id", "doc_id", "score")
