@@ -40,8 +40,8 @@ SAMPLE_DOCS = 4_000
 FREQUENT = 8
 MAX_FREQUENT = 10_000
 
-# Documents that are unpacked at once.
-UNPACKED_ROWS = 500
+# Compressed text that is unpacked at once.
+PACKED_BYTES = 1 << 18
 
 PLACE = np.uint64((1 << 31) - 1)
 # Neighbouring starts in a document, and the bucket in which they must be refined.
@@ -194,6 +194,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     docs = _number_documents(docs.select("doc_id", "text"))
     n, total = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     parts = 1 + int(total) // PART_BYTES
+    # Starts that are refined take more memory than spans.
+    fine = 4 * parts
     texts = docs.where(F.octet_length("text") >= length).select("_doc", "text")
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,8 +236,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         """Slices of documents with their bytes, and for all their places the row and the values."""
         codec = ZstdDecompressor()
         for batch in batches:
-            for at in range(0, len(batch), UNPACKED_ROWS):
-                rows = batch.slice(at, UNPACKED_ROWS)
+            at = 0
+            for part in text_slices(batch.column("packed"), PACKED_BYTES):
+                rows = batch.slice(at, len(part))
+                at += len(part)
                 text = text_bytes(pa.array([codec.decompress(t.as_buffer()) for t in rows.column("packed")], pa.binary()))
                 places = rows.column("places")
                 row = np.repeat(np.arange(len(rows)), pc.fill_null(pc.list_value_length(places), 0).to_numpy())
@@ -250,7 +254,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             often = np.isin(bucket, frequent)
             rest = ~often
             content = data[ranges((begin[row] + start)[rest], size[rest])]
-            yield _by_part(_part(bucket[rest], parts), {"doc": doc[rest], "start": start[rest], "count": count[rest]}, (content, size[rest]))
+            yield _by_part(_part(bucket[rest], fine), {"doc": doc[rest], "start": start[rest], "count": count[rest]}, (content, size[rest]))
             content = data[ranges((begin[row] + start)[often], size[often])]
             first, count = (np.cumsum(size[often]) - size[often]), count[often]
             again = _repeated(content, first, count, doc[often], start[often], length, gram)
@@ -258,7 +262,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             doc, start = np.repeat(doc[often], count), ranges(start[often].astype(np.int64), count).astype(np.int32)
             (own,) = _depth(content, length)
             sign, size = np.where(again, -1, 1).astype(np.int32), np.where(again, 0, length)
-            yield _by_part(_part(own[at], parts), {"doc": doc, "start": start, "count": sign}, (content[ranges(at, size)], size))
+            yield _by_part(_part(own[at], fine), {"doc": doc, "start": start, "count": sign}, (content[ranges(at, size)], size))
 
     def refine(table: pa.Table) -> pa.Table:
         doc, start, count, data = _read(table, doc="i8", start="i4", count="i4", data="u1")
@@ -294,7 +298,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     unsure = spans.where("bucket IS NOT NULL").groupBy("doc").agg(listed)
     held = texts.mapInArrow(pack, "_doc long, packed binary").join(unsure, F.col("_doc") == F.col("doc")).select("doc", "packed", "places")
     cuts = held.mapInArrow(cut, "part int, doc binary, start binary, count binary, data binary")
-    refined = cuts.repartition(min(parts, MAX_TASKS), "part").groupBy("part").applyInArrow(refine, PLACES)
+    refined = cuts.repartition(min(fine, MAX_TASKS), "part").groupBy("part").applyInArrow(refine, PLACES)
     repeats = spans.where("bucket IS NULL").union(refined).groupBy("doc").agg(listed)
     every = docs.select("doc_id", "_doc", "text").mapInArrow(pack, f"doc_id {kind}, _doc long, packed binary")
     whole = every.join(repeats, F.col("_doc") == F.col("doc"), "left").select("doc_id", "packed", "places")
