@@ -256,22 +256,32 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             content = data[ranges((begin[row] + start)[rest], size[rest])]
             yield _by_part(_part(bucket[rest], fine), {"doc": doc[rest], "start": start[rest], "count": count[rest]}, (content, size[rest]))
             content = data[ranges((begin[row] + start)[often], size[often])]
-            first, count = (np.cumsum(size[often]) - size[often]), count[often]
-            again = _repeated(content, first, count, doc[often], start[often], length, gram)
-            at = ranges(first, count)
-            doc, start = np.repeat(doc[often], count), ranges(start[often].astype(np.int64), count).astype(np.int32)
-            (own,) = _depth(content, length)
-            sign, size = np.where(again, -1, 1).astype(np.int32), np.where(again, 0, length)
-            yield _by_part(_part(own[at], fine), {"doc": doc, "start": start, "count": sign}, (content[ranges(at, size)], size))
+            at = ranges(np.cumsum(size[often]) - size[often], count[often])
+            doc, start = np.repeat(doc[often], count[often]), ranges(start[often].astype(np.int64), count[often]).astype(np.int32)
+            # Two stretches that overlap cover the whole one, so their numbers together stand for its bytes.
+            half = 1 << length.bit_length() - 1
+            (numbers,) = _depth(content, half)
+            numbers = np.stack([numbers[at], numbers[at + length - half]], axis=1)
+            order = np.lexsort((start, doc, *numbers.T))
+            doc, start, numbers = doc[order], start[order], numbers[order]
+            again = _same_as_before(*numbers.T)
+            size = np.where(again, 0, 16)
+            yield _by_part(_part(numbers[:, 0] ^ numbers[:, 1], fine), {"doc": doc, "start": start, "count": -again.astype(np.int32)}, (numbers[~again].ravel().view(np.uint8), size))
 
     def refine(table: pa.Table) -> pa.Table:
+        # A negative count stands for a known repeat, 0 for a single start of which there are numbers.
         doc, start, count, data = _read(table, doc="i8", start="i4", count="i4", data="u1")
-        known = count < 0
-        size = np.where(known, 0, count.astype(np.int64) + length - 1)
+        size = np.where(count > 0, count.astype(np.int64) + length - 1, np.where(count == 0, 16, 0))
         first = np.cumsum(size) - size
-        again = _repeated(data, first[~known], count[~known], doc[~known], start[~known], length, gram)
-        every = np.repeat(doc[~known], count[~known]), ranges(start[~known].astype(np.int64), count[~known])
-        doc, start = (np.r_[a, b[again]] for a, b in zip((doc[known], start[known]), every))
+        known, single, spans = count < 0, np.flatnonzero(count == 0), np.flatnonzero(count > 0)
+        numbers = data[ranges(first[single], size[single])].view(np.uint64).reshape(-1, 2)
+        order = np.lexsort((start[single], doc[single], *numbers.T))
+        known[single[order]] = _same_as_before(*numbers[order].T)
+        data, first = data[ranges(first[spans], size[spans])], np.cumsum(size[spans]) - size[spans]
+        doc_of, start_of, count = doc[spans], start[spans], count[spans]
+        again = _repeated(data, first, count, doc_of, start_of, length, gram)
+        doc = np.r_[doc[known], np.repeat(doc_of, count)[again]]
+        start = np.r_[start[known], ranges(start_of.astype(np.int64), count)[again]]
         order = np.lexsort((start, doc))
         doc, start = doc[order], start[order]
         new = np.flatnonzero(~_same_as_before(doc, start - np.arange(len(start))))
