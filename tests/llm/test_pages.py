@@ -25,6 +25,20 @@ def test_names_do_not_hide_articles():
     assert main_text(f"<div class='widget'><p>{text}</p><p>Short one.</p><p><a>{text}</a></p></div>") == text
 
 
+def test_long_parts_beside_the_article_go():
+    # Made-up comments, adverts and notices, all longer than the article.
+    text = " ".join([LONG] * 6)
+    for name in ("comments", "comment-list", "comment-body", "site-footer", "cookie-notice", "advert", "ad", "sidebar", "post_comments", "newsletter", "related-posts"):
+        for attr in ("class", "id"):
+            part = f"<div {attr}='{name}'><p>{text}</p></div>"
+            assert main_text(f"<body>{part}<article><p>{LONG}</p>{part}<p>End.</p></article>{part}</body>") == f"{LONG} End."
+            assert main_text(f"<body><div><p>{LONG}</p><p>{LONG}</p></div>{part}</body>") == f"{LONG} {LONG}"
+    replies = f"<section id='comments'><article class='comment'><p>{text}</p></article></section>"
+    assert main_text(f"<article><p>{LONG}</p></article>{replies}") == LONG
+    assert main_text(f"<nav><a href=/>Home</a><article><p>{LONG}</p></article>") == LONG
+    assert main_text(f"<article><p>{LONG} <button>Buy now</button><span class='share'>Share this</span> Yes.</p></article>") == f"{LONG} Yes."
+
+
 def test_page_without_article_element():
     page = f"<body><ul><li><a>One</a><li><a>Two</a></ul><div><h2>My title</h2><p>{LONG}</p><p>So.</p><p>{LONG}</p></div><div><a>Next page</a></div>"
     assert main_text(page) == f"My title {LONG} So. {LONG}"

@@ -7,8 +7,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 2 << 20
+# Rows that Spark hands to a Python worker at once; its own bound of 64 MB is held several times over.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(df: DataFrame) -> None:
+    """Have the session send texts to Python workers in batches of a few megabytes."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:

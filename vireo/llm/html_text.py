@@ -16,8 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Labelled blocks.  aside: stands in a menu, form or the like; named: stands in an element with
-# the name of such a part or an advert, which may still hold text; body: stands in an article; then words and linked share of the block, of the one before and the one after.
+# Labelled blocks.  aside: stands in a menu, an advert, comments or the like; named: stands in a
+# widget, which may still hold text; body: stands in an article; then words and linked share of the block, of the one before and the one after.
 LABELLED_BLOCKS = """
 aside named body words linked words- linked- words+ linked+ keep
 1 0 0 1 1.0 0 0.0 1 1.0 0
@@ -89,26 +89,49 @@ aside named body words linked words- linked- words+ linked+ keep
 0 1 1 120 0.1 8 0.0 75 0.0 1
 """
 
-ASIDE = frozenset("nav footer aside form menu dialog button select textarea".split())
-SILENT = frozenset("script style noscript template iframe svg math head title object audio video canvas".split())
+# Elements beside an article.  An article or main element in one of the first kind is still one: menus are
+# left open by mistake, and forms may wrap the whole page.
+OUTER = frozenset("nav form menu".split())
+ASIDE = frozenset("footer aside dialog".split())
+SILENT = frozenset("script style noscript template iframe svg math head title object audio video canvas button select textarea".split())
 BLOCK = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Classes, ids and roles, as a whole, that name a part of the page beside its article.
+# Classes, ids and roles name a part of the page by their last word (site-footer), and some by their first (comment-list).
+OUTER_NAME = re.compile(r"banner|complementary|login|menu|modal|popup|search|sidebar|toolbar", re.IGNORECASE)
 ASIDE_NAME = re.compile(
-    r"ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?(?:-(?:banner|bar|consent|notice))?|disqus|footer|gdpr|login|masthead|menu|modal|nav\w*|"
-    r"newsletter|notices?|pagination|popup|promo\w*|related|repl(?:y|ies)|search|shar(?:e|ing)|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget",
+    r"ads?|advert\w*|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|gdpr|masthead|nav\w*|newsletter|notices?|pagination|promo\w*|related|repl(?:y|ies)|"
+    r"shar(?:e|ing)|signup|social|sponsor\w*|subscribe",
     re.IGNORECASE,
 )
+FIRST_NAME = re.compile(r"ads?|advert\w*|comments?|cookies?|disqus|gdpr|newsletter|sponsor\w*", re.IGNORECASE)
+FULL_NAME = re.compile(r"related[-_](articles|content|links|posts|stories|videos)", re.IGNORECASE)
+# Words that tell of a layout around such a part.
+AROUND = frozenset("with without has have no non".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
-def has_aside_name(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-    """Whether a class, id or role says so; a heading's id only repeats its words."""
-    names = (name for k, v in attrs if v and (k in ("class", "role") or (k == "id" and tag not in HEADINGS)) for name in v.split())
-    return any(map(ASIDE_NAME.fullmatch, names))
+@lru_cache(maxsize=10_000)
+def name_level(names: str) -> int:
+    """0: no part beside the article; 1: one that articles may still stand in; 2: one whose articles are its own, like comments."""
+    level = 0
+    for name in names.split():
+        words = re.split(r"[-_]+", name.strip("-_"))
+        if not AROUND.intersection(map(str.lower, words)):
+            if ASIDE_NAME.fullmatch(words[-1]) or FIRST_NAME.fullmatch(words[0]) or FULL_NAME.fullmatch(name):
+                return 2
+            level = max(level, int(bool(OUTER_NAME.fullmatch(words[-1]))))
+    return level
+
+
+def aside_level(tag: str, attrs: list[tuple[str, str | None]]) -> int:
+    """The level that an element's name, classes, id and role give it; a heading's id only repeats its words."""
+    if tag in ("html", "body"):
+        return 0
+    level = 2 if tag in ASIDE else int(tag in OUTER)
+    return max([level, *(name_level(v) for k, v in attrs if v and (k in ("class", "role") or (k == "id" and tag not in HEADINGS)))])
 
 
 class BlockReader(HTMLParser):
@@ -117,8 +140,8 @@ class BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, bool, bool, bool, int, int]] = []
-        # Open elements: name, then whether text in it is silent, aside, under an aside's name, in an article, linked.
-        self.open: list[tuple[str, bool, bool, bool, bool, bool]] = [("", False, False, False, False, False)]
+        # Open elements: name, then whether text in it is silent, how far it is aside, and whether it is in a widget, in an article, linked.
+        self.open: list[tuple[str, bool, int, bool, bool, bool]] = [("", False, 0, False, False, False)]
         self.text: list[str] = []
         self.linked = 0
 
@@ -126,7 +149,7 @@ class BlockReader(HTMLParser):
         words = "".join(self.text).split()
         if words:
             _, _, aside, named, body, _ = self.open[-1]
-            self.blocks.append((" ".join(words), aside, named, body, len(words), min(self.linked, len(words))))
+            self.blocks.append((" ".join(words), aside > 0, named, body, len(words), min(self.linked, len(words))))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -142,10 +165,13 @@ class BlockReader(HTMLParser):
             return
         _, silent, aside, named, body, linked = self.open[-1]
         own = tag in ("article", "main")
-        # An article is one whatever the elements around it are called.
-        named = not own and (named or (tag not in ("html", "body") and has_aside_name(tag, attrs)))
-        aside = aside or tag in ASIDE or (tag == "header" and not body)
-        self.open.append((tag, silent or tag in SILENT, aside, named, body or own, linked or tag == "a"))
+        level = 1 if tag == "header" and not body else aside_level(tag, attrs)
+        # An article is one whatever layout it stands in, but not among comments or adverts.
+        aside = level * (level > 1) if own and aside < 2 else max(aside, level)
+        named = not own and (named or any(k == "class" and "widget" in (v or "").lower().split() for k, v in attrs))
+        # Within a paragraph, a part that does not belong to it cannot be a block of its own.
+        silent = silent or tag in SILENT or (level > 0 and tag not in BLOCK)
+        self.open.append((tag, silent, aside, named, body or own, linked or tag == "a"))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)

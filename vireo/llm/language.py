@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vireo.llm.batches import bound_batches
 from vireo.llm.sampling import sample_per_class
 from vireo.sources.workspace import materialize
 
@@ -162,6 +163,7 @@ def fit_languages(docs: DataFrame, per_language: int = DOCS_PER_LANGUAGE) -> Lan
 
     Null texts and languages are left out; without any labelled letters there is no model.
     """
+    bound_batches(docs)
     rows = docs.select("doc_id", "text", "lang").where(F.col("text").isNotNull())
     sample = materialize(sample_per_class(rows, "doc_id", "lang", per_language), "language-sample")
     calibrates = F.pmod(F.xxhash64(F.lit("calibrate"), "doc_id"), F.lit(5)) == 0
@@ -217,6 +219,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels | None) -> DataFr
     ``und``, confidence 0 and is rejected, as does every text when there is no model.
     Columns of these names are replaced; all other columns and rows stay as they are.
     """
+    bound_batches(docs)
 
     @F.pandas_udf("language string, confidence double, cross_entropy double, n_letters long, rejected boolean")
     def judge(texts: pd.Series) -> pd.DataFrame:

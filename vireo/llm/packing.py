@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from vireo.llm.batches import bound_batches, text_slices
 from vireo.sources.workspace import materialize
 
 CAPACITY = 4096
@@ -59,7 +60,7 @@ class WordTokenizer:
 
     def _places(self, words: pa.Array) -> np.ndarray:
         """Where the ids of distinct words are remembered."""
-        words = words.to_numpy(zero_copy_only=False)
+        words = words.to_pylist()
         new = [w for w in words if w not in self.place]
         if new:
             # The tokenizer's own results are large, so only their ids outlive a batch.
@@ -81,7 +82,8 @@ class WordTokenizer:
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary
         parts = pc.extract_regex(words, CLOSED_WORD)
-        closed = pc.is_valid(parts)
+        # The tokenizer writes this letter as two signs, and the second joins what follows.
+        closed = pc.and_not(pc.is_valid(parts), pc.match_substring(words, "\u0130"))
         parts = [pc.if_else(closed, pc.struct_field(parts, name), other) for name, other in (("core", words), ("tail", ""))]
         parts = [p.dictionary_encode() for p in parts]
         places = np.stack([self._places(p.dictionary)[p.indices.to_numpy()] for p in parts], axis=1)
@@ -111,17 +113,6 @@ def _load(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
-def _slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Runs of texts of about ``SLICE_BYTES``; a longer text stands alone."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
-    start = 0
-    while start < len(texts):
-        limit = (ends[start - 1] if start else 0) + SLICE_BYTES
-        stop = max(start + 1, int(np.searchsorted(ends, limit, "right")))
-        yield texts.slice(start, stop - start)
-        start = stop
-
-
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID, keep_ids: bool = True) -> DataFrame:
     """Tokenise whole texts and cut them into full windows and parts of at most a quarter of one.
 
@@ -132,6 +123,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     Repeated rows are documents of their own.
     """
 
+    bound_batches(docs)
     part = max(1, capacity // 4)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +131,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
         words = WordTokenizer(tokenizer)
         for batch in batches:
             names, at = batch.column("doc_id"), 0
-            for texts in _slices(pc.fill_null(batch.column("text"), "")):
+            for texts in text_slices(pc.fill_null(batch.column("text"), ""), SLICE_BYTES):
                 rows = []
                 for i, ids in enumerate(words.encode(texts), at):
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")

@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from vireo.llm.batches import ranges, split_words, text_slices
+from vireo.llm.batches import bound_batches, ranges, split_words, text_slices
 
 MIN_WORDS = 12
 RUN_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())]))
@@ -206,6 +206,7 @@ def word_runs(docs: DataFrame, least: int = MIN_WORDS) -> DataFrame:
     empty ``collapsed``.  Every row is judged alone, so repeated rows give equal results.
     """
     docs = docs.drop("runs", "collapsed")
+    bound_batches(docs)
     names = [*docs.columns, "runs", "collapsed"]
 
     def judge(texts: pa.Array) -> tuple[pa.Array, pa.Array]:

@@ -129,6 +129,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     there, but an id is returned once, with its best score.  Documents without an id count and are not returned; null and empty texts
     find nothing and are not found.  The queries are read in blocks of about ``QUERY_BYTES``, each with a pass over the documents.
     """
+    bound_batches(docs)
     queries = queries.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
     blocks = 1 + (queries.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // QUERY_BYTES
     found = [_search_block(docs, queries.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b), k) for b in range(blocks)]

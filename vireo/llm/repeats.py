@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from zstandard import ZstdCompressor, ZstdDecompressor
 
-from vireo.llm.batches import ranges, text_bytes, text_slices
+from vireo.llm.batches import bound_batches, ranges, text_bytes, text_slices
 from vireo.operators.relational import dense_index
 from vireo.sources.workspace import materialize
 
@@ -191,6 +191,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ``length`` lose nothing.  ``length`` is at least 16.
     """
     gram = max(8, length * GRAM // LENGTH)
+    bound_batches(docs)
     docs = _number_documents(docs.select("doc_id", "text"))
     n, total = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     parts = 1 + int(total) // PART_BYTES
