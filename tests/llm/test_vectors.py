@@ -60,3 +60,9 @@ def test_few_or_no_vectors(spark):
     two = spark.createDataFrame([(0, [1.0, 0.5], 1, ""), (1, [1.0, 0.5], 1, "")], SCHEMA)
     assert [tuple(r) for r in top_products(two, "vec_id % 50 = 0").collect()] == [(0, 1, 1, 256 * 256 + 128 * 128)]
     assert sorted(map(tuple, vector_groups(two).collect())) == [(0, 1, 0, True), (1, 1, 0, False)]
+
+
+def test_repeated_ids_keep_their_best_vector(spark):
+    rows = [(0, [1.0, 0.0]), (1, [5.0, 0.0]), (1, [-5.0, 0.0]), (1, [-6.0, 1.0]), (2, [1.0, 1.0]), (3, [2.0, 0.0]), (1, [5.0, 0.0])]
+    found = top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id = 0", k=2).collect()
+    assert sorted((r["rank"], r.vec_id, r.score) for r in found) == [(1, 1, 327_680), (2, 3, 131_072)]

@@ -82,11 +82,14 @@ def bradley_terry(good: np.ndarray, bad: np.ndarray, seed: int = 3) -> QualityMo
         if np.abs(step).max() < 1e-4:
             break
     w /= spread
-    strong, weak = (good - centre) @ w, (bad - centre) @ w
+    return QualityModel(centre, w, best_cut((good - centre) @ w, (bad - centre) @ w))
+
+
+def best_cut(strong: np.ndarray, weak: np.ndarray) -> float:
+    """The quantile of the strengths of good and bad documents that parts them with the fewest errors of either kind."""
     cuts = np.quantile(np.concatenate([strong, weak]), np.linspace(0.001, 0.999, 999))
     errors = [(strong < c).mean() + (weak >= c).mean() for c in cuts]
-    best = np.flatnonzero(np.isclose(errors, min(errors)))
-    return QualityModel(centre, w, float(cuts[best].mean()))
+    return float(cuts[np.flatnonzero(np.isclose(errors, min(errors)))].mean())
 
 
 @F.pandas_udf(ArrayType(DoubleType()))
@@ -107,7 +110,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = DOCS_PER_CL
     # The sample's size is bounded by ``per_class``, so every task can hold its ids.
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("quality", feature_column("text").alias("x")).toPandas()
     good, bad = (np.array(rows["x"][rows["quality"] == v].tolist()) for v in (1, 0))
-    return bradley_terry(good, bad) if len(good) and len(bad) else None
+    if not len(good) or not len(bad):
+        return None
+    model = bradley_terry(good, bad)
+
+    @F.pandas_udf("double")
+    def strength(features: pd.Series) -> pd.Series:
+        return pd.Series((np.stack(features.to_numpy()) - model.centre) @ model.weights if len(features) else [], dtype=float)
+
+    # The threshold comes from all labelled documents: a thousand quantiles describe each class.
+    measured = docs.select("doc_id", "text").join(known, "doc_id").select("quality", strength(feature_column("text")).alias("s"))
+    shares = F.array(*[F.lit(i / 1000) for i in range(1, 1000)])
+    spread = dict(measured.groupBy("quality").agg(F.percentile_approx("s", shares)).collect())
+    model.threshold = best_cut(np.array(spread[1]), np.array(spread[0]))
+    return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:

@@ -13,21 +13,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vireo.operators.relational import running_total
 from vireo.sources.workspace import materialize
 
 # Each dimension is cut into 2 ** BITS cells.
 BITS = 4
 # Parts into which the rows of one cell are dealt, so that no task numbers a hot cell alone.
 PARTS = 64
-PREFIX_BYTES = 6
 
 
-def _position(docs: DataFrame, name: str) -> Column:
-    """A number that orders the values of a column; texts by their first bytes."""
-    if docs.schema[name].dataType.simpleString() != "string":
-        return F.col(name).cast("double")
-    prefix = F.hex(F.substring(F.rpad(F.col(name).cast("binary"), PREFIX_BYTES, F.lit(b"\0")), 1, PREFIX_BYTES))
-    return F.conv(prefix, 16, 10).cast("double")
+def _with_positions(docs: DataFrame, dimensions: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+    """A number for each dimension that orders its values; a text is placed by the rows with smaller or equal texts."""
+    positions = []
+    for i, d in enumerate(dimensions):
+        if docs.schema[d].dataType.simpleString() == "string":
+            counts = docs.where(F.col(d).isNotNull()).groupBy(F.col(d).alias(f"_text{i}")).count()
+            placed = running_total(counts, [F.col(f"_text{i}")], f"_position{i}", F.col("count")).drop("count")
+            docs = docs.join(placed, F.col(d) == F.col(f"_text{i}"), "left").drop(f"_text{i}")
+        else:
+            docs = docs.withColumn(f"_position{i}", F.col(d))
+        positions.append(F.col(f"_position{i}").cast("double"))
+    return docs, positions
 
 
 def with_curve(rows: DataFrame, cells: Sequence[Column], bits: int = BITS) -> DataFrame:
@@ -56,10 +62,10 @@ def hilbert_shards(docs: DataFrame, dimensions: Sequence[str], shards: int) -> D
     """
     docs = docs.drop("shard", "slot")
     cuts = F.array(*[F.lit(i / 2**BITS) for i in range(1, 2**BITS)])
-    bounds = docs.agg(*[F.percentile_approx(_position(docs, d), cuts).alias(str(i)) for i, d in enumerate(dimensions)]).first()
+    docs, positions = _with_positions(docs, dimensions)
+    bounds = docs.agg(*[F.percentile_approx(p, cuts).alias(str(i)) for i, p in enumerate(positions)]).first()
     cells = []
-    for i, d in enumerate(dimensions):
-        position = _position(docs, d)
+    for i, position in enumerate(positions):
         passed = [(position > F.lit(b)).cast("long") for b in bounds[i] or []]
         cells.append(F.coalesce(sum(passed, F.lit(0).cast("long")), F.lit(0).cast("long")))
     dealt = materialize(with_curve(docs, cells).withColumn("_part", F.pmod(F.monotonically_increasing_id(), F.lit(PARTS)).cast("int")), "curve")
@@ -73,7 +79,7 @@ def hilbert_shards(docs: DataFrame, dimensions: Sequence[str], shards: int) -> D
     placed = dealt.withColumn("_local", local).join(offsets, ["_curve", "_part"]).withColumn("_at", F.col("_local") + F.col("_offset"))
     placed = placed.withColumn("shard", F.expr(f"int(_at * {shards} div {total or 1})"))
     start = F.expr(f"(shard * bigint({total}) + {shards - 1}) div {shards}")
-    return placed.withColumn("slot", F.col("_at") - start).drop("_curve", "_part", "_local", "_offset", "_at")
+    return placed.withColumn("slot", F.col("_at") - start).drop("_curve", "_part", "_local", "_offset", "_at", *[f"_position{i}" for i in range(len(dimensions))])
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

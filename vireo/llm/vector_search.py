@@ -72,10 +72,13 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     integers (below 2^53).  ``is_query`` is an SQL condition on ``vec_id``; every other
     row is a candidate, and so are the other queries.  Ties go to the smaller id.  Rows
     with a null id, a null vector, a null or non-finite component or another length than
-    most take no part; of rows with the same id the smallest vector stands.
+    most take no part.  Rows that repeat an id with another vector all count, and the id keeps its best score.
     """
     usable = vectors.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & finite("embedding"))
-    usable = materialize(usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding")), "vectors")
+    usable = materialize(usable.distinct(), "vectors")
+    # Enough rows for k ids, should the best of them all be repeated.
+    most = usable.groupBy("vec_id").count().agg(F.max("count")).first()[0] or 1
+    kept = (k - 1) * most + 1
     sample = sample_matrix(usable)
     axes = np.linalg.svd(np.floor(sample * STEP), full_matrices=False)[2].T if len(sample) > sample.shape[1] else np.eye(sample.shape[1])
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * STEP).cast("double"))
@@ -89,7 +92,8 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     every_set, every_task = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (sets, tasks))
     asked = queries.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(sets)).cast("int")).withColumn("task", every_task)
     given = blocks.withColumn("task", F.pmod(F.xxhash64("ids"), F.lit(tasks)).cast("int")).withColumn("part", every_set)
-    search = lambda q, b: _search(q, b, k, axes)
+    search = lambda q, b: _search(q, b, kept, axes)
     found = asked.groupBy("part", "task").cogroup(given.groupBy("part", "task")).applyInPandas(search, "query_id long, vec_id long, score long")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
