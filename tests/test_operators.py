@@ -45,8 +45,7 @@ def test_interval_ladder():
     assert snap_interval_ms(10**12) == 31536000000
 
 
-def test_dense_index_multi_bucket(spark, monkeypatch):
-    monkeypatch.setattr(relational, "ROWS_PER_BUCKET", 50)
+def test_dense_index_over_ranges(spark):
     vals = [f"v{random.Random(i).randint(0, 10**9):010d}" for i in range(400)]
     vals = sorted(set(vals))
     df = spark.createDataFrame([(v,) for v in vals], "vid string")
@@ -54,10 +53,21 @@ def test_dense_index_multi_bucket(spark, monkeypatch):
     assert got == {v: i + 1 for i, v in enumerate(vals)}
 
 
-def test_global_rank_multi_bucket(spark):
+def test_running_total(spark):
+    rows = [(f"v{i:04d}", i % 7) for i in range(500)]
+    df = spark.createDataFrame(rows, "name string, n long").repartition(5)
+    got = dict(relational.running_total(df, [F.col("name")], "total", F.col("n")).select("name", "total").collect())
+    total = 0
+    for name, n in rows:
+        total += n
+        assert got[name] == total
+    assert relational.running_total(df.limit(0), [F.col("name")], "total").count() == 0
+
+
+def test_global_rank_over_ranges(spark):
     rows = [(i % 7 * 1.5, f"n{i:04d}") for i in range(300)]
     df = spark.createDataFrame(rows, "score double, name string")
-    got = relational.global_rank(df, [(F.col("score"), True), (F.col("name"), False)], "r", rows_per_bucket=40).collect()
+    got = relational.global_rank(df, [(F.col("score"), True), (F.col("name"), False)], "r").collect()
     expect = sorted(rows, key=lambda r: (-r[0], r[1]))
     assert [(r.score, r.name) for r in sorted(got, key=lambda r: r.r)] == expect
 

@@ -36,13 +36,10 @@ def test_id_encoding_laws(spark, small):
     assert two.filter(F.col("id2") - F.col("encodingid") != n).count() == 0
 
 
-def test_similarity_laws(spark, small):
-    sim = recommender.item_similarity(spark, small)
-    assert sim.filter((F.col("dist") < 0) | (F.col("dist") > 1 + 1e-12)).count() == 0
-    selfs = sim.filter(F.col("vid") == F.col("vid_rec")).filter(F.col("dist").isNotNull())
-    assert selfs.filter(F.abs(F.col("dist") - 1) > 1e-12).count() == 0
-    a = sim.alias("a").join(sim.alias("b"), (F.col("a.videotype") == F.col("b.videotype")) & (F.col("a.vid") == F.col("b.vid_rec")) & (F.col("a.vid_rec") == F.col("b.vid")))
-    assert a.filter(F.abs(F.col("a.dist") - F.col("b.dist")) > 1e-12).count() == 0
+def test_related_items_read_deeper_lists(spark, small):
+    """Short first lists force most items to go on; the result stays the same."""
+    every = {tuple(r) for r in recommender.related_items(spark, small, k=10).collect()}
+    assert every and {tuple(r) for r in recommender.related_items(spark, small, k=10, depth=3).collect()} == every
 
 
 def test_catalog_tokens_and_nulls(spark):

@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per range bucket when a global order has to be materialised.
-ROWS_PER_BUCKET = 2_000_000
-# Rows sampled per bucket to place the bucket boundaries.
-SAMPLES_PER_BUCKET = 64
+from vireo.sources.workspace import materialize
 
 
 def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
@@ -24,59 +20,30 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
-def _range_bucket(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> tuple[DataFrame, int]:
-    """Assign each row a range bucket so buckets follow the global order of ``order_col``.
+def running_total(df: DataFrame, order: Sequence[Column], out_col: str, amount: Column | None = None) -> DataFrame:
+    """Number the rows by ``order`` from 1, or add up ``amount`` along it, this row's included.
 
-    Boundaries come from a hash-based sample, so they depend only on the values
-    (not on partitioning or retries); the sample is bounded by design.
+    ``order`` must be total.  Rows are sorted in ranges, one per partition, and written once, so that
+    retries see the same ranges.  Only the ranges' totals, one row each, are then added up in one place.
     """
-    n = df.count()
-    n_buckets = max(1, math.ceil(n / rows_per_bucket))
-    if n_buckets == 1:
-        return df.withColumn("_bucket", F.lit(0)), 1
-    target = n_buckets * SAMPLES_PER_BUCKET
-    modulus = max(1, n // target)
-    sample = (
-        df.select(order_col)
-        .filter(F.pmod(F.xxhash64(F.col(order_col)), F.lit(modulus)) == 0)
-        .distinct()
-        .orderBy(order_col)
-        .collect()
-    )
-    values = [r[0] for r in sample]
-    step = max(1, len(values) // n_buckets)
-    bounds = values[step::step][: n_buckets - 1]
-    bounds_arr = F.array(*[_literal(b) for b in bounds])
-    bucket = F.size(F.filter(bounds_arr, lambda b: b <= F.col(order_col)))
-    return df.withColumn("_bucket", bucket), len(bounds) + 1
-
-
-def _literal(value) -> Column:
-    """Literal for a sampled boundary; struct keys become struct literals."""
-    if hasattr(value, "asDict"):
-        return F.struct(*[_literal(v).alias(k) for k, v in value.asDict().items()])
-    return F.lit(value)
+    # The identifier holds the partition in its upper bits and the place in it in the lower 33.
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())
+    rows = materialize(ranged, "ordered").withColumn("_range", F.shiftright("_at", 33))
+    if amount is None:
+        local, total = F.expr("(_at & 8589934591L) + 1"), F.count(F.lit(1))
+    else:
+        rows = rows.withColumn("_amount", amount)
+        local, total = F.sum("_amount").over(Window.partitionBy("_range").orderBy("_at")), F.sum("_amount")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("_range").agg(total.alias("_total")).select("_range", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"))
+    numbered = rows.withColumn(out_col, local).join(F.broadcast(offsets), "_range")
+    return numbered.withColumn(out_col, F.col(out_col) + F.col("_before")).drop("_range", "_at", "_before", "_amount")
 
 
 def dense_index(df: DataFrame, order_col: str, out_col: str, start: int = 1) -> DataFrame:
-    """Number the rows of ``df`` by ascending ``order_col`` (values must be distinct).
-
-    Rows are cut into range buckets, numbered inside each bucket, and shifted
-    by the running count of the buckets before; only the per-bucket counts
-    (one row per bucket) are combined in one place.
-    """
-    bucketed, _ = _range_bucket(df, order_col)
-    w = Window.partitionBy("_bucket").orderBy(order_col)
-    local = bucketed.withColumn("_local", F.row_number().over(w))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select("_bucket", "_offset")
-    return (
-        local.join(offsets, "_bucket")
-        .withColumn(out_col, (F.col("_local") + F.col("_offset") + F.lit(start - 1)).cast("bigint"))
-        .drop("_bucket", "_local", "_offset")
-    )
+    """Number the rows of ``df`` by ascending ``order_col`` (values must be distinct)."""
+    numbered = running_total(df, [F.col(order_col)], out_col)
+    return numbered.withColumn(out_col, (F.col(out_col) + F.lit(start - 1)).cast("bigint"))
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -98,22 +65,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.select(*keep, *rest)
 
 
-
-def global_rank(df: DataFrame, keys: Sequence[tuple[Column, bool]], out_col: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def global_rank(df: DataFrame, keys: Sequence[tuple[Column, bool]], out_col: str) -> DataFrame:
     """1-based position of every row in one global order, without a single-task window.
 
-    ``keys`` are ``(expression, descending)`` pairs forming a total order
-    (end in a unique key); descending keys must be numeric.  Rows are cut into
-    range buckets, numbered independently and shifted by the counts of the
-    buckets before them.
+    ``keys`` are ``(expression, descending)`` pairs forming a total order (end in a unique key).
     """
-    fields = [(-k if d else k).alias(f"_k{i}") for i, (k, d) in enumerate(keys)]
-    keyed = df.withColumn("_key", F.struct(*fields))
-    bucketed, _ = _range_bucket(keyed, "_key", rows_per_bucket)
-    w = Window.partitionBy("_bucket").orderBy("_key")
-    local = bucketed.withColumn("_local", F.row_number().over(w))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select("_bucket", "_offset")
-    return local.join(offsets, "_bucket").withColumn(out_col, F.col("_local") + F.col("_offset")).drop("_bucket", "_local", "_offset", "_key")
+    named = df.withColumns({f"_k{i}": key for i, (key, _) in enumerate(keys)})
+    order = [F.desc(f"_k{i}") if down else F.asc(f"_k{i}") for i, (_, down) in enumerate(keys)]
+    return running_total(named, order, out_col).drop(*[f"_k{i}" for i in range(len(keys))])

@@ -47,7 +47,6 @@ MIN_TOKEN_COUNT = 2
 # Movies a user already seeded in an hour are not recommended back in that hour.
 EXCLUDED_SEED_TYPE = "movie"
 # Extra ranks fetched when completing neighbour lists from the shared-token term.
-RANK_MARGIN = 16
 
 
 # ---------------------------------------------------------------- loading
@@ -226,115 +225,63 @@ def item_tag_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _vector_parts(spark: SparkSession, tables_dir: str):
-    """Item vectors split into the shared sentinel term and the remaining entries, plus norms."""
-    vectors = item_tag_vectors(spark, tables_dir)
-    vocab = tag_vocabulary(spark, tables_dir)
-    sentinel_idx = vocab.filter(F.col("token") == F.lit(MISSING_MARKER)).select("videotype", F.col("idx").alias("s_idx"))
-    items = catalog_types(spark, tables_dir)
-    marked = vectors.join(sentinel_idx, "videotype", "left").withColumn(
-        "is_sentinel", F.coalesce(F.col("idx") == F.col("s_idx"), F.lit(False))
+def _item_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each (type, item) with its token weights as a map, and their norm; items without tokens have no vector."""
+    vectors = item_tag_vectors(spark, tables_dir).groupBy("videotype", "vid").agg(
+        F.map_from_entries(F.collect_list(F.struct("idx", "weight"))).alias("tokens"),
+        F.sqrt(F.sum(F.col("weight") * F.col("weight")).cast("double")).alias("norm"),
     )
-    per_item = marked.groupBy("videotype", "vid").agg(
-        F.sum(F.col("weight") * F.col("weight")).alias("sumsq"),
-        F.sum(F.when(F.col("is_sentinel"), F.col("weight")).otherwise(0)).alias("s_weight"),
-    )
-    norms = items.join(per_item, ["videotype", "vid"], "left").select(
-        "videotype", "vid",
-        F.sqrt(F.coalesce(F.col("sumsq"), F.lit(0)).cast("double")).alias("norm"),
-        F.coalesce(F.col("s_weight"), F.lit(0)).cast("bigint").alias("s_weight"),
-    )
-    entries = marked.filter(~F.col("is_sentinel")).select("videotype", "vid", "idx", "weight")
-    # Both feed several joins below: compute them once.
-    return materialize(entries), materialize(norms)
-
-
-def _token_sharing_pairs(entries: DataFrame, norms: DataFrame) -> DataFrame:
-    """Exact cosine for pairs that share a non-sentinel token, via an inverted-index join."""
-    a = entries.select("videotype", "idx", F.col("vid"), F.col("weight").alias("wa"))
-    b = entries.select("videotype", "idx", F.col("vid").alias("vid_rec"), F.col("weight").alias("wb"))
-    dots = a.join(b, ["videotype", "idx"]).groupBy("videotype", "vid", "vid_rec").agg(F.sum(F.col("wa") * F.col("wb")).alias("dot"))
-    na = norms.select("videotype", "vid", F.col("norm").alias("na"), F.col("s_weight").alias("sa"))
-    nb = norms.select("videotype", F.col("vid").alias("vid_rec"), F.col("norm").alias("nb"), F.col("s_weight").alias("sb"))
-    return (
-        dots.join(na, ["videotype", "vid"]).join(nb, ["videotype", "vid_rec"])
-        .select("videotype", "vid", "vid_rec", _cosine(F.col("dot") + F.col("sa") * F.col("sb")).alias("dist"))
-    )
-
-
-def _cosine(dot):
-    denom = F.col("na") * F.col("nb")
-    return F.when(denom > 0, dot.cast("double") / denom)
+    return materialize(vectors, "item-vectors")
 
 
-def item_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cosine similarity of same-type items that share a vocabulary token, plus every self pair.
+def _best_of_lists(items: DataFrame, lists: DataFrame, depth: int, k: int) -> tuple[DataFrame, DataFrame]:
+    """The k best neighbours among the first ``depth`` entries of each item's lists, and items that need more.
 
-    The sentinel token sits in every line, so it would make every pair of a
-    type similar; pairs linked only by it are left out here (their score is
-    the product of two per-item constants, see ``related_items``), which
-    keeps the output proportional to real token overlap instead of the
-    square of the type size.
+    An entry further down scores less than the next impacts of all the item's lists together.
     """
-    entries, norms = _vector_parts(spark, tables_dir)
-    shared = _token_sharing_pairs(entries, norms)
-    selfs = norms.select(
-        "videotype", "vid", F.col("vid").alias("vid_rec"),
-        F.when(F.col("norm") > 0, F.lit(1.0)).alias("dist"),
+    w = Window.partitionBy("videotype", "idx").orderBy(F.desc("impact"), F.asc("vid_rec"))
+    heads = materialize(lists.withColumn("place", F.row_number().over(w)).filter(F.col("place") <= depth + 1), "list-heads")
+    asked = items.select("videotype", "vid", "tokens", "norm", F.explode("tokens").alias("idx", "weight"))
+    dot = F.expr("aggregate(map_entries(tokens), 0L, (s, t) -> s + t.value * coalesce(tokens_rec[t.key], 0L))").cast("double")
+    found = asked.join(heads.filter(F.col("place") <= depth), ["videotype", "idx"]).select(
+        "videotype", "vid", "vid_rec", (dot / (F.col("norm") * F.col("norm_rec")) * F.col("share")).alias("rankscore")
     )
-    both = shared.unionByName(selfs)
-    return both.groupBy("videotype", "vid", "vid_rec").agg(F.max("dist").alias("dist"))
+    # A neighbour met in several lists has the same score in each.
+    best = materialize(top_k_per_group(found.distinct(), ["videotype", "vid"], [F.desc("rankscore"), F.asc("vid_rec")], k), "neighbours")
+    unread = asked.join(heads.filter(F.col("place") == depth + 1).select("videotype", "idx", "impact"), ["videotype", "idx"])
+    bounds = unread.groupBy("videotype", "vid").agg(F.sum(F.col("weight") * F.col("impact") / F.col("norm")).alias("bound"))
+    last = best.filter(F.col("rank") == k).select("videotype", "vid", F.col("rankscore").alias("least"))
+    # The bound adds up rounded numbers, so it is taken a little higher.
+    more = bounds.join(last, ["videotype", "vid"], "left").filter(F.col("least").isNull() | (F.col("least") <= F.col("bound") * (1 + 1e-9)))
+    return best, items.join(more.select("videotype", "vid"), ["videotype", "vid"], "left_semi")
 
 
-def related_items(spark: SparkSession, tables_dir: str, k: int = RELATED_PER_ITEM, counts: DataFrame | None = None) -> DataFrame:
+def related_items(spark: SparkSession, tables_dir: str, k: int = RELATED_PER_ITEM, counts: DataFrame | None = None, depth: int | None = None) -> DataFrame:
     """Per item, the k same-type items with the highest similarity x popularity share.
 
-    Two candidate sources, both linear in the output:
-    1. pairs sharing a real token, scored exactly;
-    2. pairs linked only by the sentinel, whose score factors into
-       ``(s_a / |a|) * (s_b * share_b / |b|)``: for every item the best of
-       them are the top ranks of one per-type list ordered by the second
-       factor, skipping at most its own token-sharing neighbours.  Each item
-       therefore joins only ranks 1 .. k + neighbours (+ a small margin).
+    Every token has a list of the items that hold it, by their share of an item's score.  An item
+    reads the first ``depth`` entries (twice ``k`` unless given) of its tokens' lists and stops if no later entry can
+    enter its k best; the others go on four times deeper.  So the pairs read grow with the
+    number of items, not with its square, and no neighbour is missed.
     """
-    entries, norms = _vector_parts(spark, tables_dir)
-    share = materialize(item_popularity_share(spark, tables_dir, counts).filter(F.col("impression_score").isNotNull()).select(
-        "videotype", F.col("vid").alias("vid_rec"), F.col("impression_score").alias("share")
-    ))
-    shared = materialize(_token_sharing_pairs(entries, norms).filter(F.col("dist").isNotNull()))
-    shared_scored = shared.join(share, ["videotype", "vid_rec"]).select(
-        "videotype", "vid", "vid_rec", (F.col("dist") * F.col("share")).alias("rankscore")
-    )
-    # Per-type list of eligible neighbours ranked by the neighbour-side factor.
-    eligible = (
-        norms.filter(F.col("norm") > 0)
-        .withColumnRenamed("vid", "vid_rec")
-        .join(share, ["videotype", "vid_rec"])
-        .withColumn("g", F.col("s_weight") * F.col("share") / F.col("norm"))
-    )
-    degree = materialize(shared.groupBy("videotype", "vid").agg(F.count(F.lit(1)).alias("deg")))
-    # No item reads past rank k + its neighbour count + margin, so each type's list is cut
-    # there; the rank filter lets every partition keep only its first ranks before the
-    # per-type window (a type may hold a large share of the catalog).
-    max_rank = k + RANK_MARGIN + (degree.agg(F.max("deg")).first()[0] or 0)
-    w = Window.partitionBy("videotype").orderBy(F.desc("g"), F.asc("vid_rec"))
-    ranked = eligible.withColumn("g_rank", F.row_number().over(w)).filter(F.col("g_rank") <= max_rank).select(
-        "videotype", "vid_rec", "g_rank", F.col("norm").alias("nb"), F.col("s_weight").alias("sb"), "share"
-    )
-    seeds = (
-        norms.filter(F.col("norm") > 0)
-        .join(degree, ["videotype", "vid"], "left")
-        .select(
-            "videotype", "vid", F.col("norm").alias("na"), F.col("s_weight").alias("sa"),
-            F.explode(F.sequence(F.lit(1), F.lit(k + RANK_MARGIN) + F.coalesce(F.col("deg"), F.lit(0)))).alias("g_rank"),
-        )
-    )
-    sentinel_scored = seeds.join(ranked, ["videotype", "g_rank"]).select(
-        "videotype", "vid", "vid_rec", (_cosine(F.col("sa") * F.col("sb")) * F.col("share")).alias("rankscore")
-    ).filter(F.col("rankscore").isNotNull())
-    best = shared_scored.unionByName(sentinel_scored).groupBy("vid", "vid_rec").agg(F.max("rankscore").alias("rankscore"))
-    ranked_out = top_k_per_group(best, ["vid"], [F.desc("rankscore"), F.asc("vid_rec")], k)
-    return ranked_out.select("vid", "vid_rec", "rankscore", F.col("rank").cast("int").alias("rank"))
+    items = _item_vectors(spark, tables_dir)
+    share = item_popularity_share(spark, tables_dir, counts).filter(F.col("impression_score").isNotNull())
+    shared = items.join(share.select("videotype", "vid", F.col("impression_score").alias("share")), ["videotype", "vid"])
+    lists = materialize(shared.select(
+        "videotype", F.col("vid").alias("vid_rec"), F.col("tokens").alias("tokens_rec"), F.col("norm").alias("norm_rec"), "share", F.explode("tokens").alias("idx", "weight_rec")
+    ).withColumn("impact", F.col("weight_rec") * F.col("share") / F.col("norm_rec")), "item-lists")
+    depth = depth or 2 * k
+    best, more = _best_of_lists(items, lists, depth, k)
+    done = best
+    while not (more := materialize(more, "open-items")).isEmpty():
+        done = done.join(more, ["videotype", "vid"], "left_anti")
+        depth *= 4
+        best, more = _best_of_lists(more, lists, depth, k)
+        done = done.unionByName(best)
+    # An item listed under two types keeps the higher score of a pair.
+    pairs = done.groupBy("vid", "vid_rec").agg(F.max("rankscore").alias("rankscore"))
+    ranked = top_k_per_group(pairs, ["vid"], [F.desc("rankscore"), F.asc("vid_rec")], k)
+    return ranked.select("vid", "vid_rec", "rankscore", F.col("rank").cast("int").alias("rank"))
 
 
 # ---------------------------------------------------------------- ids, history, samples
