@@ -1,13 +1,14 @@
 """Alert rules evaluated for every rule and every tick at once.
 
-The look-back window of a condition is a range join between points and ticks;
-it is turned into an equi-join by giving every point the (few) ticks whose
-window contains it: ``ts + to <= tick <= ts + from``.  Work is therefore
-points x (look-back / frequency), never points x ticks.
+Look-back windows begin and end on a common step of all rules.  Each series is therefore reduced
+once per step, and the windows of a tick combine those parts: a point is read
+once, however many rules and ticks look at it.  Only medians need the values themselves.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,55 +55,85 @@ def _matched_series(spark, tables_dir, raw_points: DataFrame | None = None):
     return conds, pts, matched
 
 
-def alert_condition_values(spark: SparkSession, tables_dir: str, raw_points: DataFrame | None = None,
-                           after: str | None = None, until: str | None = None) -> DataFrame:
-    """Each active condition, tick and matching series, reduced over the look-back window.
+def _slice_parts(pts: DataFrame, step: int) -> DataFrame:
+    """Each series reduced per slice of time, numbered from ``TICK_ORIGIN``.
 
-    Each point carries its series' previous non-null point (a window over the
-    points, before any fan-out), so ``diff`` needs no ordering of the exploded
-    rows; the exact median buffers values only for median conditions.
+    Windows hold both of their ends.  Even slices are therefore the instants between two
+    steps of ``step`` seconds, and odd ones the time in between.
     """
-    conds, pts, matched = _matched_series(spark, tables_dir, raw_points)
-    keys = ["rule_id", "position", "tick", *SERIES_KEY]
-    nn = F.col("value").isNotNull()
+    since = F.unix_micros("ts") - F.unix_micros(ts_lit(TICK_ORIGIN))
+    number = 2 * F.floor(since / (step * US)) + F.when(F.pmod(since, F.lit(step * US)) == 0, 0).otherwise(1)
+    known = F.col("value").isNotNull()
+    # Each point brings its series' known point before it, so that differences need no order later.
     w = Window.partitionBy(*SERIES_KEY, F.col("value").isNull()).orderBy("ts")
-    pts = pts.withColumn("_pv", F.when(nn, F.lag("value").over(w))).withColumn("_pt", F.when(nn, F.lag("ts").over(w)))
+    newest = F.struct("ts", "value", F.lag("value").over(w).alias("value_before"), F.lag("ts").over(w).alias("ts_before"))
+    return pts.withColumn("_newest", F.when(known, newest)).groupBy(*SERIES_KEY, number.alias("slice")).agg(
+        F.sum("value").alias("sum"), F.min("value").alias("min"), F.max("value").alias("max"),
+        F.max("_newest").alias("newest"), F.count(F.lit(1)).alias("n_all"), F.count("value").alias("n_known"),
+    )
+
+
+def _window_values(pts: DataFrame, matched: DataFrame, windows: list[tuple[int, int]], step: int, after: str | None, until: str | None) -> DataFrame:
+    """The reducers but the median for each matched series, window and step: ``tick``, ``from_sec`` and ``to_sec`` name them."""
+    first = F.unix_seconds(ts_lit(after or TICK_ORIGIN)) - F.unix_seconds(ts_lit(TICK_ORIGIN)) - max(f for f, _ in windows)
+    last = F.unix_seconds(ts_lit(until or TICK_END)) - F.unix_seconds(ts_lit(TICK_ORIGIN))
+    every = F.sequence(2 * F.floor(first / step), 2 * F.floor(last / step))
+    grid = matched.select(*SERIES_KEY).distinct().withColumn("slice", F.explode(every))
+    rows = _join_keys(grid, _slice_parts(pts, step), [*SERIES_KEY, "slice"]).select(*grid.columns, "sum", "min", "max", "newest", "n_all", "n_known")
+    # All windows share one sort.  Long series are cut into stretches of eight windows that also read the window before them.
+    lead = 2 * max(f for f, _ in windows) // step
+    own, following = F.floor(F.col("slice") / (8 * lead)), F.floor((F.col("slice") + lead) / (8 * lead))
+    rows = rows.withColumn("_own", own).withColumn("stretch", F.explode(F.array_distinct(F.array(own, following))))
+    # Slices are few bytes but much work, so small partitions must not be merged.
+    rows = rows.repartition(int(pts.sparkSession.conf.get("spark.sql.shuffle.partitions")), *SERIES_KEY, "stretch")
+    order = Window.partitionBy(*SERIES_KEY, "stretch").orderBy("slice")
+    values = []
+    for begin, end in windows:
+        w = order.rowsBetween(-2 * begin // step, -2 * end // step)
+        sums = [F.sum(c).over(w).alias(c) for c in ("sum", "n_all", "n_known")]
+        values.append(F.struct(F.lit(begin).alias("from_sec"), F.lit(end).alias("to_sec"), *sums, *[f(c).over(w).alias(c) for f, c in ((F.min, "min"), (F.max, "max"), (F.max, "newest"))]))
+    tick = F.timestamp_micros(F.unix_micros(ts_lit(TICK_ORIGIN)) + F.col("slice") * (step * US // 2)).alias("tick")
+    seen = rows.select(*SERIES_KEY, "slice", "stretch", "_own", F.array(*values).alias("_w")).filter((F.col("slice") % 2 == 0) & (F.col("stretch") == F.col("_own")))
+    seen = seen.select(*SERIES_KEY, tick, F.inline("_w")).filter(F.col("n_all") > 0 if after is None and until is None else _tick_in(after, until) & (F.col("n_all") > 0))
+    value, before = F.col("newest.value"), F.col("newest.value_before")
+    inside = F.col("newest.ts_before") >= F.col("tick") - F.make_dt_interval(secs=F.col("from_sec"))
+    alone = F.col("n_known") == 1
+    return seen.select(
+        *SERIES_KEY, "tick", "from_sec", "to_sec", (F.col("sum") / F.col("n_known")).alias("avg"), "sum", "min", "max", value.alias("last"), "n_all",
+        F.when(F.col("n_known") > 0, F.col("n_known")).alias("n_non_null"),
+        F.when(alone, F.lit(0.0)).when(inside, value - before).alias("diff"),
+        F.when(alone, F.lit(0.0)).when(inside & (before != 0), F.abs((value - before) / before * 100)).alias("percent_diff"),
+    )
+
+
+def _medians(pts: DataFrame, matched: DataFrame, after: str | None, until: str | None) -> DataFrame:
+    """Medians have no parts that combine: each point goes to the ticks whose windows hold it."""
     origin = F.unix_micros(ts_lit(TICK_ORIGIN))
     step = F.col("frequency_sec").cast("bigint") * US
     n_ticks = F.floor((F.unix_micros(ts_lit(TICK_END)) - origin) / step)
-    t_us = F.unix_micros("ts")
-    k_lo = F.greatest(F.ceil((t_us + F.col("to_sec").cast("bigint") * US - origin) / step), F.lit(1))
-    k_hi = F.least(F.floor((t_us + F.col("from_sec").cast("bigint") * US - origin) / step), n_ticks)
-    spread = (
-        null_safe_join(pts, matched.select("rule_id", "position", "reducer", "frequency_sec", "from_sec", "to_sec", *SERIES_KEY), SERIES_KEY)
-        .withColumn("_lo", k_lo.cast("int")).withColumn("_hi", k_hi.cast("int"))
-        .filter(F.col("_lo") <= F.col("_hi"))
-        .withColumn("_k", F.explode(F.sequence("_lo", "_hi")))
-        .withColumn("tick", F.timestamp_micros(origin + F.col("_k").cast("bigint") * step))
-    )
-    if after is not None or until is not None:
-        spread = spread.filter(_tick_in(after, until))
-    newest = F.when(nn, F.col("ts"))
-    # Fixed-width buffers only, so this stays a hash aggregation.
-    main = spread.groupBy(*keys).agg(
-        F.first("reducer").alias("reducer"),
-        F.first("from_sec").alias("from_sec"),
-        F.avg("value").alias("avg"), F.sum("value").alias("sum"), F.min("value").alias("min"), F.max("value").alias("max"),
-        F.max_by("value", newest).alias("_lv"), F.max_by("_pv", newest).alias("_lpv"), F.max_by("_pt", newest).alias("_lpt"),
-        F.count(F.lit(1)).alias("n_all"), F.count("value").alias("_nnn"),
-    )
-    # The exact median needs the window's values: only for median conditions.
-    med = spread.filter(F.col("reducer") == "median").groupBy(*keys).agg(F.median("value").alias("median"))
-    reduced = null_safe_join(main, med, keys, "left")
-    has = F.col("_nnn") > 0
-    prev_in = F.col("_lpt") >= F.col("tick") - F.make_dt_interval(secs=F.col("from_sec"))
-    diff = F.when(F.col("_nnn") == 1, F.lit(0.0)).when(has & prev_in, F.col("_lv") - F.col("_lpv"))
-    pct = F.when(F.col("_nnn") == 1, F.lit(0.0)).when(has & prev_in & (F.col("_lpv") != 0), F.abs((F.col("_lv") - F.col("_lpv")) / F.col("_lpv") * 100))
-    reduced = reduced.select(
-        *keys, "avg", "sum", "min", "max", "median", F.col("_lv").alias("last"), "n_all",
-        F.when(has, F.col("_nnn")).alias("n_non_null"), diff.alias("diff"), pct.alias("percent_diff"),
-    )
-    grid = matched.select("rule_id", "position", "reducer", *SERIES_KEY, F.explode(_ticks_of(after=after, until=until)).alias("tick"))
+    first = F.greatest(F.ceil((F.unix_micros("ts") + F.col("to_sec").cast("bigint") * US - origin) / step), F.lit(1)).cast("int")
+    last = F.least(F.floor((F.unix_micros("ts") + F.col("from_sec").cast("bigint") * US - origin) / step), n_ticks).cast("int")
+    asked = matched.filter(F.col("reducer") == "median").select("frequency_sec", "from_sec", "to_sec", *SERIES_KEY).distinct()
+    spread = null_safe_join(pts, asked, SERIES_KEY).withColumn("_lo", first).withColumn("_hi", last).filter(F.col("_lo") <= F.col("_hi"))
+    spread = spread.withColumn("_k", F.explode(F.sequence("_lo", "_hi"))).withColumn("tick", F.timestamp_micros(origin + F.col("_k").cast("bigint") * step))
+    keys = [*SERIES_KEY, "tick", "from_sec", "to_sec"]
+    # Rules of different frequencies share ticks, so the window's median is the same for them.
+    return spread.filter(_tick_in(after, until)).groupBy(*keys, "frequency_sec").agg(F.median("value").alias("median")).groupBy(*keys).agg(F.max("median").alias("median"))
+
+
+def alert_condition_values(spark: SparkSession, tables_dir: str, raw_points: DataFrame | None = None,
+                           after: str | None = None, until: str | None = None) -> DataFrame:
+    """Each active condition, tick and matching series, reduced over the look-back window."""
+    conds, pts, matched = _matched_series(spark, tables_dir, raw_points)
+    # The rule tables do not grow with the data.
+    used = [tuple(r) for r in conds.select("from_sec", "to_sec", "frequency_sec").distinct().collect()]
+    grid = matched.select("rule_id", "position", "reducer", "from_sec", "to_sec", *SERIES_KEY, F.explode(_ticks_of(after=after, until=until)).alias("tick"))
+    if not used:
+        return grid.select("rule_id", "position", "tick", "host", "job", F.lit(None).cast("double").alias("value"))
+    step = math.gcd(*[seconds for row in used for seconds in row])
+    keys = [*SERIES_KEY, "tick", "from_sec", "to_sec"]
+    values = _window_values(pts, matched, sorted({(f, t) for f, t, _ in used}), step, after, until)
+    reduced = _join_keys(values, _medians(pts, matched, after, until), keys).select(*values.columns, "median")
     out = _join_keys(grid, reduced, keys)
     return out.select("rule_id", "position", "tick", "host", "job", reducer_value(F.col("reducer")).alias("value"))
 
