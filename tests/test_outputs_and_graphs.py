@@ -47,6 +47,6 @@ def test_graph_routes_tags_and_inputs(spark):
     rows = [([2.0], br, {}, {"t": "in"}) for br in (0, 1, ALL_CHILDREN)]
     df = spark.createDataFrame(rows, "features array<double>, branch int, routing map<string,int>, tags map<string,string>")
     got = {r.branch: (r.score, r.tags, r.routing) for r in score_graph(df, graph).collect()}
-    assert got == {0: (20.0, {"t": "a", "x": "a"}, {"r": 0}), 1: (2.0, {"t": "b"}, {"r": 1}), -1: (11.0, {"t": "b", "x": "a"}, {"r": -1})}
+    assert got == {0: (20.0, {"t": "in", "x": "a"}, {"r": 0}), 1: (2.0, {"t": "in"}, {"r": 1}), -1: (11.0, {"t": "in", "x": "a"}, {"r": -1})}
     with pytest.raises(Exception, match="no branch 7"):
         score_graph(df.withColumn("branch", F.lit(7)), graph).collect()

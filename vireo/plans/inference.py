@@ -59,8 +59,9 @@ def score_graph(df: DataFrame, unit: Unit) -> DataFrame:
     if unit.transform_input:
         df = df.withColumn("features", unit.transform_input(F.col("features")))
     if unit.tags:
+        # A tag that a request or an outer unit already set stays.
         own = F.create_map(*[F.lit(x) for item in unit.tags.items() for x in item])
-        df = df.withColumn("tags", _merge_maps(F.col("tags"), own))
+        df = df.withColumn("tags", _merge_maps(own, F.col("tags")))
     if unit.model:
         df = df.withColumn("score", unit.model(F.col("features")))
     elif unit.children:

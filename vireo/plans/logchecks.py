@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vireo.functions.time import floor_to, time_grid, ts_lit
+from vireo.functions.time import PLAY_TIME_FORMAT, floor_to, parse_servertime, time_grid, ts_lit
 from vireo.operators.quality import all_truthy, profile_columns, ratio_check, within_tolerance
 from vireo.operators.relational import top_k_per_group
 from vireo.plans.recommender import IMPRESSION_MS, valid_plays
+from vireo.sources.delimited import rewrite_days
 from vireo.sources.playlog import PLAY_LOG_COLUMNS, is_finished_play, read_play_log, with_play_fields, write_partitioned_by_ds
 from vireo.sources.tables import read_table
 from vireo.sources.workspace import new_table_dir
 
+# A sketch has 2 ** SKETCH_BITS cells; its error is about 1 %.
+SKETCH_BITS = 14
+
 # Expected delivery dates of the player log.
 EXPECTED_DS = ("2017-12-30", "2018-01-26")
 # The log's span in hours.
@@ -169,6 +173,41 @@ def hourly_rollup_segments(spark: SparkSession, tables_dir: str, out_dir: str |
     return spark.read.parquet(path).select(rollup.columns)
 
 
+def device_reach_rollup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct devices per hour, day, week and month, for each item type and for all together.
+
+    The log is read once, into hourly segments that hold a sketch of the devices seen.
+    Sketches of any hours can be merged, so longer periods need the segments alone.
+    """
+    plays = valid_plays(spark, tables_dir).filter(F.col("hid").isNotNull())
+    hourly = plays.groupBy(floor_to("event_ts", 3600).alias("hour_ts"), "videotype").agg(F.hll_sketch_agg("hid", SKETCH_BITS).alias("devices"))
+    path = out_dir or new_table_dir(spark, "device_segments")
+    write_rollup_segments(hourly, path)
+    return reach_of_segments(spark.read.parquet(path))
+
+
+def reach_of_segments(segments: DataFrame) -> DataFrame:
+    """Devices per calendar period from stored hourly segments; the item type is null for all types together."""
+    periods = F.array(*[F.struct(F.lit(g).alias("grain"), F.date_trunc(g, "hour_ts").alias("period_start")) for g in ("hour", "day", "week", "month")])
+    rows = segments.select("videotype", "devices", F.inline(periods))
+    merged = F.hll_sketch_estimate(F.hll_union_agg("devices")).cast("bigint").alias("devices")
+    by_type = rows.groupBy("grain", "period_start", "videotype").agg(merged)
+    every = rows.groupBy("grain", "period_start").agg(merged).withColumn("videotype", F.lit(None).cast("string"))
+    return by_type.unionByName(every)
+
+
+def playback_error_files(spark: SparkSession, source: str, target: str, mode: str = "errorifexists") -> DataFrame:
+    """Rewrite delivered log files as tab-separated files of the rows that report an error, with sortable server times."""
+
+    def errors(rows: DataFrame) -> DataFrame:
+        code = F.trim("errorcode")
+        time = F.coalesce(F.date_format(parse_servertime("servertime"), PLAY_TIME_FORMAT), F.col("servertime"))
+        return rows.filter((code != "") & (F.upper(code) != "NULL")).withColumns({"servertime": time, "errorcode": code})
+
+    columns = ["ds", *(c for c in PLAY_LOG_COLUMNS if c != "ds")]
+    return rewrite_days(spark, source, target, columns, errors, mode=mode)
+
+
 def write_rollup_segments(rollup: DataFrame, path: str) -> None:
     """Write segments partitioned by day of hour_ts, replacing only the days written."""
     rollup.withColumn("day", F.to_date("hour_ts")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)

@@ -324,12 +324,15 @@ def user_history_features(spark: SparkSession, tables_dir: str, labels: DataFram
     )
 
 
-def training_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labelled sample lines '<label> 1:<id>:1 <history>%<hid>_<vid>' for every split."""
+def training_samples(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Labelled sample lines '<label> 1:<id>:1 <history>%<hid>_<vid>' for every split.
+
+    The lines are also written as one text output per split to ``out_dir``, or a new folder.
+    """
     labels = materialize(impression_labels(spark, tables_dir))
     encoding = materialize(item_id_encoding(spark, tables_dir))
     history = user_history_features(spark, tables_dir, labels, encoding)
-    return (
+    samples = materialize(
         labels.join(_ids(encoding, 1, "id1"), "vid")
         .join(history.select("hid", "history_text"), "hid")
         .select(
@@ -337,6 +340,8 @@ def training_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.format_string("%d 1:%d:1 %s%%%s_%s", F.col("label"), F.col("id1"), F.col("history_text"), F.col("hid"), F.col("vid")).alias("line"),
         )
     )
+    write_training_samples(samples, out_dir or new_table_dir(spark, "sample_lines"))
+    return samples
 
 
 def write_training_samples(samples: DataFrame, out_dir: str) -> None:
@@ -365,14 +370,45 @@ def recommendation_candidates(spark: SparkSession, tables_dir: str, k: int = CAN
     return out.select("hid", F.col("hour").cast("int").alias("hour"), "vid", "rankscore", F.col("rank").cast("int").alias("rank"))
 
 
-def scoring_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unlabelled lines per recommended (user, item), carrying the hours it was recommended for."""
+def recommendation_backtest(spark: SparkSession, tables_dir: str, lengths: tuple[int, ...] = (10, 50, 100)) -> DataFrame:
+    """Precision, recall and hit rate of the recommendation lists against what users watched in the days after.
+
+    An item counts at the best rank it has in any of a user's hours.  Only users with
+    recommendations and later impressions are judged; every list length has a row.
+    """
+    counts = materialize(play_counts(spark, tables_dir), "play-counts")
+    labels = impression_labels(spark, tables_dir, counts)
+    relevant = labels.filter(F.col("split").isin("val", "test") & (F.col("label") == 1)).select("hid", "vid", F.lit(1).alias("watched")).distinct()
+    ranked = recommendation_candidates(spark, tables_dir, k=max(lengths), counts=counts).groupBy("hid", "vid").agg(F.min("rank").alias("best"))
+    pairs = ranked.join(relevant, ["hid", "vid"], "full").groupBy("hid").agg(
+        F.count("watched").alias("relevant"),
+        *[F.count(F.when(F.col("best") <= k, 1)).alias(f"recommended_{k}") for k in lengths],
+        *[F.count(F.when(F.col("best") <= k, F.col("watched"))).alias(f"hits_{k}") for k in lengths],
+        F.count("best").alias("_listed"),
+    ).filter((F.col("_listed") > 0) & (F.col("relevant") > 0))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    rows = pairs.agg(F.count(F.lit(1)).alias("users"), total("relevant").alias("relevant"), F.array(*[
+        F.struct(F.lit(k).alias("k"), total(f"recommended_{k}").alias("recommended"), total(f"hits_{k}").alias("hits"), F.count(F.when(F.col(f"hits_{k}") > 0, 1)).alias("_hit"))
+        for k in lengths
+    ]).alias("_k")).select("users", "relevant", F.inline("_k"))
+    ratio = lambda part, whole: F.when(F.col(whole) > 0, F.col(part) / F.col(whole))
+    return rows.select(
+        "k", "users", "recommended", "relevant", "hits",
+        ratio("hits", "recommended").alias("precision"), ratio("hits", "relevant").alias("recall"), ratio("_hit", "users").alias("hit_rate"),
+    )
+
+
+def scoring_samples(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Unlabelled lines per recommended (user, item), carrying the hours it was recommended for.
+
+    The lines are also written as text to ``out_dir``, or a new folder; a rerun replaces them.
+    """
     counts = materialize(play_counts(spark, tables_dir))
     candidates = recommendation_candidates(spark, tables_dir, counts=counts)
     encoding = materialize(item_id_encoding(spark, tables_dir))
     history = user_history_features(spark, tables_dir, impression_labels(spark, tables_dir, counts), encoding)
     pairs = candidates.groupBy("hid", "vid").agg(F.array_sort(F.collect_set("hour")).alias("hours"))
-    return (
+    samples = materialize(
         pairs.join(_ids(encoding, 1, "id1"), "vid")
         .join(history.select("hid", "history_text"), "hid")
         .select(
@@ -383,17 +419,16 @@ def scoring_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
             ).alias("line"),
         )
     )
+    samples.select("line").write.mode("overwrite").text(out_dir or new_table_dir(spark, "scoring_lines"))
+    return samples
 
 
 def recommender_batch_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole offline run.  Writes its outputs to ``out_dir``, or a new folder, and
     returns a summary: one row per output with its row count."""
     out_dir = out_dir or new_table_dir(spark, "recommender")
-    samples = training_samples(spark, tables_dir)
-    scoring = scoring_samples(spark, tables_dir)
-    samples, scoring = materialize(samples), materialize(scoring)
-    write_training_samples(samples, os.path.join(out_dir, "samples"))
-    scoring.select("line").write.mode("overwrite").text(os.path.join(out_dir, "scoring"))
+    samples = training_samples(spark, tables_dir, os.path.join(out_dir, "samples"))
+    scoring = scoring_samples(spark, tables_dir, os.path.join(out_dir, "scoring"))
     tag_vocabulary(spark, tables_dir).write.mode("overwrite").parquet(os.path.join(out_dir, "vocabulary"))
     item_id_encoding(spark, tables_dir).write.mode("overwrite").parquet(os.path.join(out_dir, "item_ids"))
     recommendation_candidates(spark, tables_dir).write.mode("overwrite").parquet(os.path.join(out_dir, "candidates"))
