@@ -119,7 +119,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = DOCS_PER_CL
         return pd.Series((np.stack(features.to_numpy()) - model.centre) @ model.weights if len(features) else [], dtype=float)
 
     # The threshold comes from all labelled documents: a thousand quantiles describe each class.
-    measured = docs.select("doc_id", "text").join(known, "doc_id").select("quality", strength(feature_column("text")).alias("s"))
+    # Texts are measured where they are read, so that the join moves numbers only.
+    measured = docs.select("doc_id", strength(feature_column("text")).alias("s")).join(known, "doc_id")
     shares = F.array(*[F.lit(i / 1000) for i in range(1, 1000)])
     spread = dict(measured.groupBy("quality").agg(F.percentile_approx("s", shares)).collect())
     model.threshold = best_cut(np.array(spread[1]), np.array(spread[0]))
