@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from vireo.operators.evaluation import classification_metrics
-from vireo.plans import logchecks, metrics, ml, recommender
+from vireo.operators.quality import CheckFailed, profile_columns
+from vireo.plans import alerts, logchecks, metrics, ml, recommender
 from vireo.plans.inference import ALL_CHILDREN, Unit, average, score_graph
 from vireo.streaming.jobs import ingest_stream
 
@@ -50,3 +51,31 @@ def test_graph_routes_tags_and_inputs(spark):
     assert got == {0: (20.0, {"t": "in", "x": "a"}, {"r": 0}), 1: (2.0, {"t": "in"}, {"r": 1}), -1: (11.0, {"t": "in", "x": "a"}, {"r": -1})}
     with pytest.raises(Exception, match="no branch 7"):
         score_graph(df.withColumn("branch", F.lit(7)), graph).collect()
+
+
+def test_load_sets_unreadable_times_aside(spark, tiny, tmp_path):
+    raw = recommender.read_play_log(spark, tiny).limit(20)
+    broken = raw.limit(3).withColumn("servertime", F.lit("13/45/2018 1:00:00 AM"))  # made up for the test
+    raw.union(broken).write.parquet(str(tmp_path / "play_events.parquet"))
+    loaded = recommender.load_play_events(spark, str(tmp_path), str(tmp_path / "typed"), str(tmp_path / "aside"))
+    aside = spark.read.parquet(str(tmp_path / "aside"))
+    assert loaded.count() + aside.count() == 23 and aside.filter("servertime like '13/45%'").count() == 3
+
+
+def test_alert_run_keeps_its_last_states(spark, tiny, tmp_path):
+    history = alerts.alert_state_history_rows(spark, tiny, str(tmp_path / "states"))
+    last = {r.rule_id: r.state for r in history.orderBy("tick").collect()}
+    assert {r.rule_id: r.state for r in spark.read.parquet(str(tmp_path / "states")).collect()} == last
+
+
+def test_small_distinct_counts_are_exact(spark):
+    df = spark.range(200 * 90 * 3).select((F.col("id") % 200).alias("g"), F.concat(F.lit("v"), F.floor(F.col("id") / 200) % 90).alias("v"), F.lit(None).cast("string").alias("nothing"))
+    found = profile_columns(df, "g", ["v", "nothing"]).filter("column <> '*'").groupBy("column").agg(F.collect_set("approx_distinct").alias("n")).collect()
+    assert {r.column: r.n for r in found} == {"v": [90], "nothing": [0]}
+
+
+def test_strict_log_checks_fail_the_run(spark, tiny, tmp_path):
+    recommender.read_play_log(spark, tiny).limit(5).withColumn("vid", F.lit("0")).write.parquet(str(tmp_path / "play_events.parquet"))
+    assert not logchecks.daily_log_checks(spark, str(tmp_path)).first().passed
+    with pytest.raises(CheckFailed):
+        logchecks.daily_log_checks(spark, str(tmp_path), strict=True)

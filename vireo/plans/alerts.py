@@ -17,6 +17,7 @@ from vireo.functions.time import ts_lit
 from vireo.operators.relational import null_safe_join
 from vireo.operators.series import SERIES_KEY, clean_points, evaluate, reducer_value
 from vireo.sources.tables import read_table
+from vireo.sources.workspace import materialize, new_table_dir
 
 # Rules tick from this origin in steps of their frequency, up to the range end.
 TICK_ORIGIN, TICK_END = "2018-01-20 00:00:00", "2018-01-22 00:00:00"
@@ -234,9 +235,15 @@ def _history(spark, tables_dir):
     return alert_state_history(spark, tables_dir)
 
 
-def alert_state_history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per active rule and tick with its state."""
-    return _history(spark, tables_dir).select("rule_id", "tick", "firing", "no_data", "state")
+def alert_state_history_rows(spark: SparkSession, tables_dir: str, states_dir: str | None = None) -> DataFrame:
+    """One row per active rule and tick with its state.
+
+    The state each rule ends in is written to ``states_dir``, from where the next run can
+    read its ``initial_states``.
+    """
+    history = materialize(_history(spark, tables_dir).select("rule_id", "tick", "firing", "no_data", "state"), "alert_history")
+    current_states(history).write.mode("overwrite").parquet(states_dir or new_table_dir(spark, "alert_states"))
+    return history
 
 
 def alert_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:

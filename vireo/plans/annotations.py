@@ -20,7 +20,7 @@ def annotation_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One annotation per id, preferring non panel-alert copies; id-less rows all stay."""
     a = _annotations(spark, tables_dir)
     w = Window.partitionBy("ann_id").orderBy(
-        (F.col("source") == "panel-alert").asc_nulls_last(), F.asc("ts"), F.asc_nulls_last("text"), F.to_json("tags").asc_nulls_last()
+        F.col("source").eqNullSafe("panel-alert"), F.asc("ts"), F.asc_nulls_last("text"), F.to_json("tags").asc_nulls_last()
     )
     with_id = a.filter(F.col("ann_id").isNotNull()).withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).select(*COLUMNS)
     return with_id.unionByName(a.filter(F.col("ann_id").isNull()).select(*COLUMNS))

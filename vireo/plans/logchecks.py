@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vireo.functions.time import PLAY_TIME_FORMAT, floor_to, parse_servertime, time_grid, ts_lit
-from vireo.operators.quality import all_truthy, profile_columns, ratio_check, within_tolerance
+from vireo.operators.quality import all_truthy, profile_columns, raise_if_failed, ratio_check, within_tolerance
 from vireo.operators.relational import top_k_per_group
 from vireo.plans.recommender import IMPRESSION_MS, valid_plays
 from vireo.sources.delimited import rewrite_days
@@ -89,11 +89,12 @@ def _per_ds(spark, tables_dir) -> DataFrame:
     )
 
 
-def daily_log_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per delivery date: rows, valid plays and devices must all be present."""
+def daily_log_checks(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Per delivery date: rows, valid plays and devices must all be present; ``strict`` fails the run if any is not."""
     d = _per_ds(spark, tables_dir).withColumnRenamed("valid_count", "valid_plays")
-    return d.select("ds", "row_count", "valid_plays", "distinct_devices",
-                    all_truthy([F.col("row_count"), F.col("valid_plays"), F.col("distinct_devices")]).alias("passed"))
+    checks = d.select("ds", "row_count", "valid_plays", "distinct_devices",
+                      all_truthy([F.col("row_count"), F.col("valid_plays"), F.col("distinct_devices")]).alias("passed"))
+    return raise_if_failed(checks) if strict else checks
 
 
 def interval_check(spark: SparkSession, tables_dir: str, days_back: int = 7, threshold: float = 1.5) -> DataFrame:

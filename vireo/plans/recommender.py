@@ -46,19 +46,19 @@ DEFAULT_WEIGHT = 2
 MIN_TOKEN_COUNT = 2
 # Movies a user already seeded in an hour are not recommended back in that hour.
 EXCLUDED_SEED_TYPE = "movie"
-# Extra ranks fetched when completing neighbour lists from the shared-token term.
 
 
 # ---------------------------------------------------------------- loading
 
-def load_play_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_play_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None, quarantine_dir: str | None = None) -> DataFrame:
     """Write the typed player log by delivery date and return the stored table.
 
-    Rows with an unparseable server time are set aside.
+    Raw rows with an unparseable server time are written to ``quarantine_dir`` instead.
     """
-    typed, _ = typed_play_events(read_play_log(spark, tables_dir))
+    typed, quarantine = typed_play_events(read_play_log(spark, tables_dir))
     path = out_dir or new_table_dir(spark, "play_events")
     write_partitioned_by_ds(typed, path)
+    write_partitioned_by_ds(quarantine, quarantine_dir or new_table_dir(spark, "play_events_quarantine"))
     return spark.read.schema(typed.schema).parquet(path).select(typed.columns)
 
 

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
+from vireo.functions.json_paths import json_leaves
 from vireo.operators.evaluation import auc, classification_metrics
+from vireo.operators.relational import null_safe_join
 from vireo.operators.series import value_at_rank
 from vireo.sources.tables import read_table
 
@@ -90,7 +92,7 @@ def rows_to_tensor(instances: DataFrame) -> DataFrame:
 
 def minmax_scaling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scale every request tensor to [0, 1] by the minimum and maximum of its cells."""
-    d = requests(spark, tables_dir).dropDuplicates().dropDuplicates(["puid", "ts"])
+    d = requests(spark, tables_dir).groupBy("puid", "ts").agg(F.min("values").alias("values"))
     lo, hi = F.array_min("values"), F.array_max("values")
     d = d.select("puid", "ts", "values", lo.alias("lo"), hi.alias("hi"))
     scaled = F.transform("values", lambda v: F.when(v.isNull(), F.lit(None).cast("double"))
@@ -284,6 +286,39 @@ def request_tags_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("puid", "ts", "tags_client", "tags_region", F.when(F.col("_n") >= 0, F.col("_n")).alias("n_keys"))
 
 
+def request_tag_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per deployment and tag value, for every key that clients send at any depth."""
+    r = requests(spark, tables_dir).filter(F.col("puid").isNotNull()).select("deployment", "puid", "tags")
+    # Requests share few different texts, so each text is taken apart once.
+    pairs = r.select("tags").filter(F.col("tags").isNotNull()).distinct().select("tags", F.explode(json_leaves("tags")).alias("p"))
+    tagged = r.join(pairs, "tags").groupBy("deployment", F.col("p.path").alias("tag"), F.col("p.value").alias("value"))
+    everyone = r.groupBy("deployment").agg(F.count_distinct("puid").alias("_all"))
+    return null_safe_join(tagged.agg(F.count_distinct("puid").alias("requests")), everyone, ["deployment"]).select(
+        "deployment", "tag", "value", "requests", (F.col("requests") / F.col("_all")).alias("share")
+    )
+
+
+def route_reward_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean reward per branch of each router, and its distance from branch 0 with a 95 % interval."""
+    first = F.struct(F.col("ts").isNull(), "ts", "branch")
+    routes = responses(spark, tables_dir).filter(F.col("branch").isNotNull() & F.col("puid").isNotNull()).groupBy("deployment", "unit", "puid").agg(F.min(first)["branch"].alias("branch"))
+    known = feedback(spark, tables_dir).filter(F.col("reward").isNotNull() & ~F.isnan("reward"))
+    rewards = known.groupBy("puid").agg(F.min(F.struct(F.col("ts").isNull(), "ts", "reward"))["reward"].alias("reward"))
+    per = routes.join(rewards, "puid", "left").groupBy("deployment", "unit", "branch").agg(
+        F.count(F.lit(1)).alias("requests"), F.count("reward").alias("rewarded"), F.avg("reward").alias("mean_reward"), F.stddev_samp("reward").alias("deviation")
+    )
+    # A router has a handful of branches, one row each.
+    router = Window.partitionBy("deployment", "unit")
+
+    def of_first(c):
+        return F.max(F.when(F.col("branch") == 0, c)).over(router)
+
+    variance = F.col("deviation") ** 2 / F.col("rewarded")
+    per = per.withColumn("difference", F.when(F.col("branch") != 0, F.col("mean_reward") - of_first(F.col("mean_reward"))))
+    reach = 1.96 * F.sqrt(variance + of_first(variance))
+    return per.select("*", (F.col("difference") - reach).alias("low"), (F.col("difference") + reach).alias("high"))
+
+
 def serving_hourly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests, retries, unanswered requests, response time and reward per deployment and hour of the request."""
     requests = read_table(spark, tables_dir, "pred_requests").groupBy("puid").agg(

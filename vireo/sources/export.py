@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vireo.sources.files import read_text, write_text
+
 # Microsecond timestamps with an explicit UTC offset, so an export reads back exactly.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # Series exports: ISO 8601 UTC with milliseconds.
@@ -26,14 +28,12 @@ def export_json(df: DataFrame, path: str, max_records: int = 10000) -> None:
         .option("ignoreNullFields", False)
         .json(path)
     )
-    with open(os.path.join(path, SCHEMA_FILE), "w", encoding="utf-8") as fh:
-        fh.write(df.schema.json())
+    write_text(df.sparkSession, os.path.join(path, SCHEMA_FILE), df.schema.json())
 
 
 def read_json_export(spark: SparkSession, path: str) -> DataFrame:
     """Read an export back with the schema written next to it."""
-    with open(os.path.join(path, SCHEMA_FILE), encoding="utf-8") as fh:
-        schema = StructType.fromJson(json.load(fh))
+    schema = StructType.fromJson(json.loads(read_text(spark, os.path.join(path, SCHEMA_FILE))))
     return spark.read.schema(schema).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
 
 
@@ -52,14 +52,12 @@ def export_csv(df: DataFrame, path: str, sep: str = ";") -> None:
         .option("nullValue", "")
         .csv(path)
     )
-    with open(os.path.join(path, HEADER_FILE), "w", encoding="utf-8") as fh:
-        fh.write(sep.join(df.columns) + "\n")
+    write_text(df.sparkSession, os.path.join(path, HEADER_FILE), sep.join(df.columns) + "\n")
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType, sep: str = ";") -> DataFrame:
     """Read an export back with types; the header must name the schema's columns."""
-    with open(os.path.join(path, HEADER_FILE), encoding="utf-8") as fh:
-        header = fh.readline().rstrip("\n").split(sep)
+    header = read_text(spark, os.path.join(path, HEADER_FILE)).rstrip("\n").split(sep)
     if header != schema.fieldNames():
         raise ValueError(f"header {header} does not match {schema.fieldNames()}")
     return (

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vireo.session import use_utc
+from vireo.sources.files import exists, is_file
 from vireo.sources.tables import read_table, table_path
 from vireo.sources.workspace import new_table_dir
 
@@ -30,7 +31,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     path = table_path(tables_dir, name)
-    if os.path.isfile(path):
+    if is_file(spark, path):
         # A single-file table: a one-file glob keeps the folder as the stream's base path.
         path = path[:-1] + "[" + path[-1] + "]"
     return reader.parquet(path)
@@ -179,7 +180,7 @@ def stream_alert_states(spark: SparkSession, tables_dir: str, work_dir: str | No
     pts_dir, hist_dir, prog_dir = (os.path.join(work, d) for d in ("points", "history", "progress"))
 
     def progress():
-        prog = latest_versions(spark, prog_dir, ["one"]) if os.path.exists(prog_dir) else None
+        prog = latest_versions(spark, prog_dir, ["one"]) if exists(spark, prog_dir) else None
         return prog.first() if prog is not None else None
 
     def evaluate(until: str, batch_id: int) -> None:
@@ -207,6 +208,6 @@ def stream_alert_states(spark: SparkSession, tables_dir: str, work_dir: str | No
     q = run_available(stream_table(spark, tables_dir, "metric_points").writeStream.foreachBatch(step), os.path.join(work, "_checkpoint"))
     # End of input: close the remaining ticks.
     last = q.lastProgress["batchId"] if q.lastProgress else 0
-    if os.path.exists(pts_dir):
+    if exists(spark, pts_dir):
         evaluate(alerts.TICK_END, int(last) + 1_000_000)
     return latest_versions(spark, hist_dir, ["rule_id", "tick"]).select("rule_id", "tick", "firing", "no_data", "state")
