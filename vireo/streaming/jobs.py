@@ -49,21 +49,17 @@ def run_available(writer, checkpoint: str):
 def ingest_stream(raw: DataFrame, table_dir: str, quarantine_dir: str, checkpoint_dir: str) -> None:
     """Exactly-once ingest into a day-partitioned table; rows lacking puid or ts are quarantined.
 
-    Each batch adds the rows that the stored days it touches do not hold yet.  Rows are
-    therefore kept however late they come, and a batch that runs again adds nothing.
+    The stream's state holds 128 bits of hashes per row ever stored, so repeats are found
+    however late they come, and stored rows are never read again.  The table's own list of
+    finished batches makes a batch that runs again replace itself.
     """
-    spark = raw.sparkSession
     good = raw.filter(F.col("puid").isNotNull() & F.col("ts").isNotNull()).withColumn("day", F.to_date("ts"))
     bad = raw.filter(F.col("puid").isNull() | F.col("ts").isNull())
-    spark.createDataFrame([], good.schema).write.mode("ignore").parquet(table_dir)
-
-    def merge(batch: DataFrame, _: int) -> None:
-        stored = batch.sparkSession.read.schema(batch.schema).parquet(table_dir)
-        touched = stored.join(batch.select("day").distinct(), "day", "left_semi").select(batch.columns)
-        batch.subtract(touched).write.mode("append").partitionBy("day").parquet(table_dir)
-
-    run_available(good.writeStream.foreachBatch(merge), os.path.join(checkpoint_dir, "good"))
-    run_available(bad.writeStream.format("parquet").option("path", quarantine_dir).outputMode("append"), os.path.join(checkpoint_dir, "bad"))
+    # Hashes skip nulls, so the text of the row tells where they stand.
+    row = F.to_json(F.struct(*good.columns), {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    once = good.withColumns({"_a": F.xxhash64(row), "_b": F.xxhash64(F.lit("b"), row)}).dropDuplicates(["_a", "_b"]).drop("_a", "_b")
+    for rows, path, name in ((once.writeStream.partitionBy("day"), table_dir, "good"), (bad.writeStream, quarantine_dir, "bad")):
+        run_available(rows.format("parquet").option("path", path).outputMode("append"), os.path.join(checkpoint_dir, name))
 
 
 def prediction_log_ingest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
