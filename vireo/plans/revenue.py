@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vireo.functions.calendar import shift, unit_end, unit_start
+from vireo.operators.relational import null_safe_join
 from vireo.sources.tables import read_table
 
 # Per unit, how many periods back the same period of the year before lies.
@@ -101,6 +102,6 @@ def revenue_relative_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     amounts = totals(unit_start("day", "month"), True).unionByName(totals(F.col("day"), False))
     sums = amounts.join(parts, ["_part", "_whole"]).groupBy("shop_id", "as_of", "range").agg(F.sum("_sum").alias("revenue"), F.sum("_days").alias("days"))
     asked = closings.select("shop_id", "as_of", ranges.alias("r")).select("shop_id", "as_of", "r.*")
-    return asked.join(sums, ["shop_id", "as_of", "range"], "left").select(
+    return null_safe_join(asked, sums, ["shop_id", "as_of", "range"], "left").select(
         "shop_id", "as_of", "range", "from_day", "to_day", "revenue", F.coalesce("days", F.lit(0)).alias("days")
     )

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vireo.functions.time import US_PER_SEC, floor_to, time_grid, ts_lit
-from vireo.operators.series import SERIES_KEY, bucket_average, dotted_name, on_grid
+from vireo.operators.relational import null_safe_join
+from vireo.operators.series import bucket_average, dotted_name, on_grid
 from vireo.plans.annotations import annotation_regions
 from vireo.plans.metrics import FIVE_MIN, HOST_KEY, RANGE_END, RANGE_START, points
 
@@ -124,7 +125,7 @@ def marked_region_impact(spark: SparkSession, tables_dir: str, margin: int = 180
         F.max(F.when(F.col("span") == name, F.struct((F.col("sum") / F.col("n")).alias("mean"), "n"))).alias(f"_{name}") for name in ("before", "during", "after")
     ])
     # The report has a row for every region and job, so this product is its own size.
-    rows = regions.crossJoin(pts.select("job").distinct()).join(sums, ["region_id", "job"], "left")
+    rows = null_safe_join(regions.crossJoin(pts.select("job").distinct()), sums, ["region_id", "job"], "left")
     before, during = F.col("_before.mean"), F.col("_during.mean")
     return rows.select(
         "region_id", "job", "ts", "ts_end", before.alias("before"), during.alias("during"), F.col("_after.mean").alias("after"),
