@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from conftest import assert_matches_sql
+from vireo.operators.smoothing import exponential_average
 from vireo.plans import metrics, usage
 
 
@@ -44,3 +45,13 @@ def test_percentiles_have_allowed_ranks(spark, tiny):
                 low, high = max(math.floor((q - 0.01) * n), 1), min(math.ceil((q + 0.01) * n) + 1, n)
                 assert window[low - 1] <= value <= window[high - 1]
     assert expected == len(got)
+
+
+@pytest.mark.parametrize("block_seconds", [900, 24 * 3600])
+def test_smoothing_in_blocks_equals_one_pass(spark, tiny, block_seconds):
+    pts = metrics.points(spark, tiny, ["cpu_usage"]).filter("value is not null").cache()
+    got = exponential_average(pts, ["host", "job"], 2 / 11, block_seconds).toPandas().sort_values(["host", "job", "ts"])
+    plain = pts.toPandas().sort_values(["host", "job", "ts"])
+    expected = plain.groupby(["host", "job"])["value"].transform(lambda v: v.ewm(alpha=2 / 11, adjust=False).mean())
+    assert (got["ts"].to_numpy() == plain["ts"].to_numpy()).all()
+    np.testing.assert_allclose(got["ema"].to_numpy(), expected.to_numpy(), rtol=1e-9)

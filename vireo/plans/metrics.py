@@ -11,7 +11,6 @@ import re
 from functools import reduce
 from operator import and_, or_
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +29,7 @@ from vireo.operators.series import (
     snap_interval_ms,
     value_at_rank,
 )
+from vireo.operators.smoothing import exponential_average
 from vireo.sources.tables import read_table
 
 # The range the dashboards and rules look at.
@@ -301,17 +301,9 @@ def moving_window_stats(spark: SparkSession, tables_dir: str, n: int = 5) -> Dat
 
 
 def exponential_moving_average(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """Recursive EMA of each cpu series (alpha = 2 / (n + 1)), one series per task."""
-    alpha = 2.0 / (n + 1)
-    p = points(spark, tables_dir, ["cpu_usage"]).filter(F.col("value").isNotNull()).select("host", "job", "ts", "value")
-
-    def ema(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ts")
-        out = pdf[["host", "job", "ts"]].copy()
-        out["ema"] = pdf["value"].ewm(alpha=alpha, adjust=False).mean().to_numpy()
-        return out
-
-    return p.groupBy("host", "job").applyInPandas(ema, "host string, job string, ts timestamp, ema double")
+    """Exponential moving average of each cpu series (alpha = 2 / (n + 1))."""
+    p = points(spark, tables_dir, ["cpu_usage"]).filter(F.col("value").isNotNull())
+    return exponential_average(p, HOST_KEY, 2.0 / (n + 1))
 
 
 def threshold_bands(spark: SparkSession, tables_dir: str, thresholds=(50.0, 80.0)) -> DataFrame:
