@@ -69,3 +69,13 @@ def test_stream_alerts_equal_batch(spark, tiny):
 
     streamed = sorted(jobs.stream_alert_states(spark, tiny).collect())
     assert streamed == sorted(alert_state_history_rows(spark, tiny).collect())
+
+
+def test_small_files(spark, tmp_path):
+    from vireo.sources.files import exists, is_file, read_text, write_text
+
+    path = str(tmp_path / "_note.txt")
+    assert not exists(spark, path) and not is_file(spark, str(tmp_path))
+    write_text(spark, path, "first, longer text")
+    write_text(spark, path, "zweite Zeile: ä\n")
+    assert is_file(spark, path) and read_text(spark, path) == "zweite Zeile: ä\n"
