@@ -42,6 +42,21 @@ def test_related_items_read_deeper_lists(spark, small):
     assert every and {tuple(r) for r in recommender.related_items(spark, small, k=10, depth=3).collect()} == every
 
 
+def test_related_items_write_one_row_per_item(spark, small, monkeypatch):
+    """What is written before the neighbours grows with the items, not with their tokens."""
+    written, materialize = {}, recommender.materialize
+
+    def counted(df, name="stage"):
+        out = materialize(df, name)
+        written[name] = max(written.get(name, 0), out.count())
+        return out
+
+    monkeypatch.setattr(recommender, "materialize", counted)
+    recommender.related_items(spark, small, k=10)
+    items = recommender.item_tag_vectors(spark, small).select("videotype", "vid").distinct().count()
+    assert written.pop("neighbours") <= 10 * items and max(written.values()) <= items
+
+
 def test_catalog_tokens_and_nulls(spark):
     # Made-up catalog lines for the test: padding, missing markers, empty tokens.
     from vireo.sources.catalog import CATALOG_COLUMNS, typed_catalog

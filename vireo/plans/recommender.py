@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +40,8 @@ SPLITS = [
 SELECTION_WINDOW = ("2018-01-01", "2018-01-18")
 SEEDS_PER_USER_HOUR = 10
 RELATED_PER_ITEM = 100
+# Items whose similarities a task computes at once, on either side.
+ITEMS_PER_BLOCK = 1000
 CANDIDATES_PER_USER_HOUR = 100
 # Tokens of the catalog that carry a boosted weight; every other token weighs 2.
 BOOSTED_TOKENS = ["亲子", "越剧", "京剧", "少儿"]
@@ -226,60 +230,88 @@ def item_tag_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _item_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each (type, item) with its token weights as a map, and their norm; items without tokens have no vector."""
+    """Each (type, item) with its tokens, their weights in the same order, and its norm; items without tokens have no vector."""
+    entries = F.sort_array(F.collect_list(F.struct("idx", "weight")))
     vectors = item_tag_vectors(spark, tables_dir).groupBy("videotype", "vid").agg(
-        F.map_from_entries(F.collect_list(F.struct("idx", "weight"))).alias("tokens"),
-        F.sqrt(F.sum(F.col("weight") * F.col("weight")).cast("double")).alias("norm"),
+        entries.alias("_e"), F.sqrt(F.sum(F.col("weight") * F.col("weight")).cast("double")).alias("norm")
     )
-    return materialize(vectors, "item-vectors")
+    return materialize(vectors.select("videotype", "vid", F.col("_e.idx").alias("idx"), F.col("_e.weight").alias("weight"), "norm"), "item-vectors")
 
 
-def _best_of_lists(items: DataFrame, lists: DataFrame, depth: int, k: int) -> tuple[DataFrame, DataFrame]:
-    """The k best neighbours among the first ``depth`` entries of each item's lists, and items that need more.
+def _dense(group: pd.DataFrame, tokens: np.ndarray) -> np.ndarray:
+    """Token weights of the group's items, one row each, for the given sorted tokens only."""
+    idx, weight = np.concatenate(group["idx"].to_numpy()), np.concatenate(group["weight"].to_numpy())
+    row = np.repeat(np.arange(len(group)), group["idx"].map(len))
+    at = np.searchsorted(tokens, idx).clip(max=len(tokens) - 1)
+    known = tokens[at] == idx
+    out = np.zeros((len(group), len(tokens)))
+    out[row[known], at[known]] = weight[known]
+    return out
+
 
-    An entry further down scores less than the next impacts of all the item's lists together.
+def _best_scores(items: DataFrame, shared: DataFrame, k: int) -> DataFrame:
+    """For each item, its k best neighbours of each chunk of ``shared``: similarity x share.
+
+    Items are compared in blocks, so a task holds one block and one chunk, whatever the size of a type.
     """
-    w = Window.partitionBy("videotype", "idx").orderBy(F.desc("impact"), F.asc("vid_rec"))
-    heads = materialize(lists.withColumn("place", F.row_number().over(w)).filter(F.col("place") <= depth + 1), "list-heads")
-    asked = items.select("videotype", "vid", "tokens", "norm", F.explode("tokens").alias("idx", "weight"))
-    dot = F.expr("aggregate(map_entries(tokens), 0L, (s, t) -> s + t.value * coalesce(tokens_rec[t.key], 0L))").cast("double")
-    found = asked.join(heads.filter(F.col("place") <= depth), ["videotype", "idx"]).select(
-        "videotype", "vid", "vid_rec", (dot / (F.col("norm") * F.col("norm_rec")) * F.col("share")).alias("rankscore")
-    )
-    # A neighbour met in several lists has the same score in each.
-    best = materialize(top_k_per_group(found.distinct(), ["videotype", "vid"], [F.desc("rankscore"), F.asc("vid_rec")], k), "neighbours")
-    unread = asked.join(heads.filter(F.col("place") == depth + 1).select("videotype", "idx", "impact"), ["videotype", "idx"])
-    bounds = unread.groupBy("videotype", "vid").agg(F.sum(F.col("weight") * F.col("impact") / F.col("norm")).alias("bound"))
-    last = best.filter(F.col("rank") == k).select("videotype", "vid", F.col("rankscore").alias("least"))
-    # The bound adds up rounded numbers, so it is taken a little higher.
-    more = bounds.join(last, ["videotype", "vid"], "left").filter(F.col("least").isNull() | (F.col("least") <= F.col("bound") * (1 + 1e-9)))
-    return best, items.join(more.select("videotype", "vid"), ["videotype", "vid"], "left_semi")
+    blocks = items.groupBy("videotype").agg(F.ceil(F.count(F.lit(1)) / F.lit(ITEMS_PER_BLOCK)).alias("_blocks"))
+    asked = items.join(blocks, "videotype").withColumn("_block", F.pmod(F.xxhash64("vid"), F.col("_blocks"))).drop("_blocks")
+    chunks = shared.select("videotype", F.floor((F.col("place") - 1) / ITEMS_PER_BLOCK).alias("_chunk")).distinct()
+    asked = asked.join(chunks, "videotype")
+    offered = shared.withColumn("_chunk", F.floor((F.col("place") - 1) / ITEMS_PER_BLOCK)).join(blocks, "videotype")
+    offered = offered.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1))).drop("_blocks", "place")
+
+    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty or right.empty:
+            return pd.DataFrame({"videotype": [], "vid": [], "vid_rec": [], "rankscore": []})
+        # In text order, a stable sort settles equal scores.
+        right = right.sort_values("vid", key=lambda v: v.str.encode("utf-8"), ignore_index=True)
+        tokens = np.unique(np.concatenate(right["idx"].to_numpy()))
+        dot = _dense(left, tokens) @ _dense(right, tokens).T
+        score = dot / (left["norm"].to_numpy()[:, None] * right["norm"].to_numpy()) * right["share"].to_numpy()
+        score[dot == 0] = -1
+        best = np.argsort(-score, axis=1, kind="stable")[:, :k]
+        row = np.repeat(np.arange(len(left)), best.shape[1])
+        found = pd.DataFrame({
+            "videotype": left["videotype"].iloc[0], "vid": left["vid"].to_numpy()[row],
+            "vid_rec": right["vid"].to_numpy()[best.ravel()], "rankscore": np.take_along_axis(score, best, axis=1).ravel(),
+        })
+        return found[found["rankscore"] >= 0]
+
+    keys = ["videotype", "_block", "_chunk"]
+    return asked.groupBy(*keys).cogroup(offered.groupBy(*keys)).applyInPandas(compare, "videotype string, vid string, vid_rec string, rankscore double")
 
 
 def related_items(spark: SparkSession, tables_dir: str, k: int = RELATED_PER_ITEM, counts: DataFrame | None = None, depth: int | None = None) -> DataFrame:
     """Per item, the k same-type items with the highest similarity x popularity share.
 
-    Every token has a list of the items that hold it, by their share of an item's score.  An item
-    reads the first ``depth`` entries (twice ``k`` unless given) of its tokens' lists and stops if no later entry can
-    enter its k best; the others go on four times deeper.  So the pairs read grow with the
+    Similarity is at most 1, so no neighbour scores more than its share.  An item is compared with
+    the ``depth`` most popular items of its type (ten times ``k`` unless given) and is done once its k-th score
+    exceeds the next share; the others go on four times deeper.  So the pairs compared grow with the
     number of items, not with its square, and no neighbour is missed.
     """
     items = _item_vectors(spark, tables_dir)
     share = item_popularity_share(spark, tables_dir, counts).filter(F.col("impression_score").isNotNull())
-    shared = items.join(share.select("videotype", "vid", F.col("impression_score").alias("share")), ["videotype", "vid"])
-    lists = materialize(shared.select(
-        "videotype", F.col("vid").alias("vid_rec"), F.col("tokens").alias("tokens_rec"), F.col("norm").alias("norm_rec"), "share", F.explode("tokens").alias("idx", "weight_rec")
-    ).withColumn("impact", F.col("weight_rec") * F.col("share") / F.col("norm_rec")), "item-lists")
-    depth = depth or 2 * k
-    best, more = _best_of_lists(items, lists, depth, k)
-    done = best
-    while not (more := materialize(more, "open-items")).isEmpty():
-        done = done.join(more, ["videotype", "vid"], "left_anti")
-        depth *= 4
-        best, more = _best_of_lists(more, lists, depth, k)
-        done = done.unionByName(best)
+    shared = materialize(items.join(share.select("videotype", "vid", F.col("impression_score").alias("share")), ["videotype", "vid"]), "item-shares")
+    popular = [F.desc("share"), F.asc("vid")]
+    done, best, more, read, depth = None, None, items, 0, depth or 10 * k
+    while True:
+        heads = materialize(top_k_per_group(shared, ["videotype"], popular, depth + 1, "place").filter(F.col("place") > read), "popular-items")
+        found = _best_scores(more, heads.filter(F.col("place") <= depth), k)
+        found = found if best is None else found.unionByName(best.join(more.select("videotype", "vid"), ["videotype", "vid"], "left_semi").drop("rank"))
+        best = materialize(top_k_per_group(found, ["videotype", "vid"], [F.desc("rankscore"), F.asc("vid_rec")], k), "neighbours")
+        done = best if done is None else done.join(more.select("videotype", "vid"), ["videotype", "vid"], "left_anti").unionByName(best)
+        # Items without a share come last, in text order, and all score 0: of them the first ones are the best.
+        unread = heads.filter(F.col("place") == depth + 1).select("videotype", F.col("share").alias("bound"))
+        last = best.filter(F.col("rank") == k).select("videotype", "vid", F.col("rankscore").alias("least"))
+        # Rounding may lift a similarity a little over 1.
+        is_open = F.col("least").isNull() | ((F.col("bound") > 0) & (F.col("least") <= F.col("bound") * (1 + 1e-9)))
+        more = materialize(more.join(unread, "videotype").join(last, ["videotype", "vid"], "left").filter(is_open).select(items.columns), "open-items")
+        if more.isEmpty():
+            break
+        read, depth = depth, depth * 4
     # An item listed under two types keeps the higher score of a pair.
-    pairs = done.groupBy("vid", "vid_rec").agg(F.max("rankscore").alias("rankscore"))
+    pairs = done.repartition("vid").groupBy("vid", "vid_rec").agg(F.max("rankscore").alias("rankscore"))
     ranked = top_k_per_group(pairs, ["vid"], [F.desc("rankscore"), F.asc("vid_rec")], k)
     return ranked.select("vid", "vid_rec", "rankscore", F.col("rank").cast("int").alias("rank"))
 
