@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +58,14 @@ def test_related_items_write_one_row_per_item(spark, small, monkeypatch):
     assert written.pop("neighbours") <= 10 * items and max(written.values()) <= items
 
 
+def test_lists_of_seeds_are_merged_once():
+    # Made-up seeds: two users share the list of item a; b is a seeded movie, and d has no list.
+    seeds = pd.DataFrame([("u", 1, "a", "tv"), ("u", 1, "b", "movie"), ("v", 2, "a", "tv"), ("w", 3, "d", "tv")], columns=["hid", "hour", "vid", "videotype"])
+    lists = pd.DataFrame({"seed": ["a", "b"], "vids": [["b", "c", "e"], ["c", "f"]], "scores": [[0.9, 0.5, 0.5], [0.7, 0.5]]})
+    found = recommender._merge_lists(seeds, lists, 2)
+    assert [*found.itertuples(index=False, name=None)] == [("u", 1, "c", 0.7, 1), ("u", 1, "e", 0.5, 2), ("v", 2, "b", 0.9, 1), ("v", 2, "c", 0.5, 2)]
+
+
 def test_catalog_tokens_and_nulls(spark):
     # Made-up catalog lines for the test: padding, missing markers, empty tokens.
     from vireo.sources.catalog import CATALOG_COLUMNS, typed_catalog

@@ -43,6 +43,8 @@ RELATED_PER_ITEM = 100
 # Items whose similarities a task computes at once, on either side.
 ITEMS_PER_BLOCK = 1000
 CANDIDATES_PER_USER_HOUR = 100
+# Seeds whose lists a task merges at once.
+SEEDS_PER_GROUP = 20_000
 # Tokens of the catalog that carry a boosted weight; every other token weighs 2.
 BOOSTED_TOKENS = ["亲子", "越剧", "京剧", "少儿"]
 BOOSTED_WEIGHT = 4
@@ -382,24 +384,59 @@ def write_training_samples(samples: DataFrame, out_dir: str) -> None:
         samples.filter(F.col("split") == name).select("line").write.mode("overwrite").text(os.path.join(out_dir, name))
 
 
+def _merge_lists(seeds: pd.DataFrame, lists: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The k best items per (user, hour) over the lists of its seeds, without movies among them."""
+    at = pd.Index(lists["seed"]).get_indexer(seeds["vid"]) if len(lists) else np.full(len(seeds), -1)
+    user_hour = seeds.groupby(["hid", "hour"]).ngroup().to_numpy()
+    movie = (seeds["videotype"] == EXCLUDED_SEED_TYPE).to_numpy()
+    if (at < 0).all():
+        return pd.DataFrame({"hid": [], "hour": [], "vid": [], "rankscore": [], "rank": []})
+    # Items become numbers in text order, which settles equal scores.
+    size = lists["vids"].map(len).to_numpy()
+    codes, vids = pd.factorize(np.concatenate([*lists["vids"], seeds["vid"].to_numpy()[movie]]))
+    order = sorted(range(len(vids)), key=lambda i: vids[i].encode("utf-8"))
+    place = np.empty(len(vids), np.int64)
+    place[order] = np.arange(len(vids))
+    codes, vids = place[codes], vids[order]
+    scores = np.concatenate(lists["scores"].to_numpy())
+    seeded = user_hour[movie] * len(vids) + codes[size.sum() :]
+    # Every seed's list, one after another.
+    used = np.flatnonzero(at >= 0)
+    first, length = (np.cumsum(size) - size)[at[used]], size[at[used]]
+    entry = np.repeat(first - np.cumsum(length) + length, length) + np.arange(length.sum())
+    pair, score = np.repeat(user_hour[used], length) * len(vids) + codes[entry], scores[entry]
+    kept = ~np.isin(pair, seeded)
+    pair, score = pair[kept], score[kept]
+    # An item in several lists keeps its highest score.
+    by = np.lexsort((-score, pair))
+    by = by[np.r_[True, np.diff(pair[by]) != 0][: len(by)]]
+    by = by[np.lexsort((pair[by], -score[by], pair[by] // len(vids)))]
+    group = pair[by] // len(vids)
+    rank = np.arange(len(by)) - np.searchsorted(group, group) + 1
+    by, group, rank = by[rank <= k], group[rank <= k], rank[rank <= k]
+    row = np.zeros(user_hour.max() + 1, np.int64)
+    row[user_hour] = np.arange(len(seeds))
+    user = seeds.iloc[row[group]]
+    return pd.DataFrame({"hid": user["hid"].to_numpy(), "hour": user["hour"].to_numpy(), "vid": vids[pair[by] % len(vids)], "rankscore": score[by], "rank": rank})
+
+
 def recommendation_candidates(spark: SparkSession, tables_dir: str, k: int = CANDIDATES_PER_USER_HOUR, counts: DataFrame | None = None) -> DataFrame:
-    """Per (user, hour): up to k related items of the user's seeds, minus movies already seeded."""
+    """Per (user, hour): up to k related items of the user's seeds, minus movies already seeded.
+
+    Users are dealt into groups, and each group gets the list of a seed once, however many of its users share it.
+    """
     counts = counts if counts is not None else materialize(play_counts(spark, tables_dir))
-    seeds = materialize(user_hour_seeds(spark, tables_dir, counts=counts))
+    seeds = materialize(user_hour_seeds(spark, tables_dir, counts=counts), "seeds")
     related = related_items(spark, tables_dir, counts=counts)
-    reached = seeds.select("hid", "hour", F.col("vid").alias("seed")).join(
-        related.select(F.col("vid").alias("seed"), F.col("vid_rec").alias("vid"), "rankscore"), "seed"
-    )
-    seeded_movies = seeds.filter(F.col("videotype") == EXCLUDED_SEED_TYPE).select("hid", "hour", "vid")
-    # One shuffle by (user, hour) serves the anti-join, the per-item max and the ranking window.
-    best = (
-        reached.repartition("hid", "hour")
-        .join(seeded_movies.repartition("hid", "hour"), ["hid", "hour", "vid"], "left_anti")
-        .groupBy("hid", "hour", "vid")
-        .agg(F.max("rankscore").alias("rankscore"))
-    )
-    out = top_k_per_group(best, ["hid", "hour"], [F.desc("rankscore"), F.asc("vid")], k)
-    return out.select("hid", F.col("hour").cast("int").alias("hour"), "vid", "rankscore", F.col("rank").cast("int").alias("rank"))
+    lists = related.groupBy(F.col("vid").alias("seed")).agg(F.collect_list("vid_rec").alias("vids"), F.collect_list("rankscore").alias("scores"))
+    groups = max(1, round(seeds.count() / SEEDS_PER_GROUP))
+    dealt = seeds.select("hid", "hour", "vid", "videotype", F.pmod(F.xxhash64("hid"), F.lit(groups)).alias("_group"))
+    needed = dealt.select(F.col("_group").alias("_to"), F.col("vid").alias("seed")).distinct().join(lists, "seed")
+
+    def merge(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        return _merge_lists(left, right, k)
+
+    return dealt.groupBy("_group").cogroup(needed.groupBy("_to")).applyInPandas(merge, "hid string, hour int, vid string, rankscore double, rank int")
 
 
 def recommendation_backtest(spark: SparkSession, tables_dir: str, lengths: tuple[int, ...] = (10, 50, 100)) -> DataFrame:
