@@ -58,6 +58,17 @@ def test_related_items_write_one_row_per_item(spark, small, monkeypatch):
     assert written.pop("neighbours") <= 10 * items and max(written.values()) <= items
 
 
+def test_sample_lines_are_stored_once(spark, small, tmp_path, monkeypatch):
+    """Lines repeat a user's history for every item, so only the text outputs hold them."""
+    stored, materialize = [], recommender.materialize
+    monkeypatch.setattr(recommender, "materialize", lambda df, name="stage": stored.append(df.columns) or materialize(df, name))
+    lines = recommender.training_samples(spark, small, str(tmp_path / "train"))
+    assert stored and not any("line" in columns for columns in stored)
+    for split, _, _ in recommender.SPLITS:
+        expected = sorted(r.line for r in lines.filter(F.col("split") == split).select("line").collect())
+        assert sorted(r.value for r in spark.read.text(str(tmp_path / "train" / split)).collect()) == expected
+
+
 def test_lists_of_seeds_are_merged_once():
     # Made-up seeds: two users share the list of item a; b is a seeded movie, and d has no list.
     seeds = pd.DataFrame([("u", 1, "a", "tv"), ("u", 1, "b", "movie"), ("v", 2, "a", "tv"), ("w", 3, "d", "tv")], columns=["hid", "hour", "vid", "videotype"])
