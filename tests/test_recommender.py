@@ -63,10 +63,12 @@ def test_sample_lines_are_stored_once(spark, small, tmp_path, monkeypatch):
     stored, materialize = [], recommender.materialize
     monkeypatch.setattr(recommender, "materialize", lambda df, name="stage": stored.append(df.columns) or materialize(df, name))
     lines = recommender.training_samples(spark, small, str(tmp_path / "train"))
+    scoring = recommender.scoring_samples(spark, small, str(tmp_path / "score"))
     assert stored and not any("line" in columns for columns in stored)
     for split, _, _ in recommender.SPLITS:
         expected = sorted(r.line for r in lines.filter(F.col("split") == split).select("line").collect())
         assert sorted(r.value for r in spark.read.text(str(tmp_path / "train" / split)).collect()) == expected
+    assert spark.read.text(str(tmp_path / "score")).count() == scoring.count()
 
 
 def test_lists_of_seeds_are_merged_once():
