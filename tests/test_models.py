@@ -2,7 +2,16 @@
 
 from __future__ import annotations
 
-from vireo.plans import forecast, ml
+import glob
+import os
+
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
+
+from vireo.plans import forecast, ml, recommender
+from vireo.sources import workspace
+from vireo.sources.samples import parse_sample_lines
 
 
 def test_checkpoints_are_ranked_by_auc(spark, tiny):
@@ -26,3 +35,40 @@ def test_wide_score_adds_weights(spark):
     weights = spark.createDataFrame([(5, 0.5), (7, -2.0)], "feature int, weight double")
     found = sorted((r.id, r.logit, round(r.prob, 6)) for r in ml.wide_score(samples, weights, spark.createDataFrame([(1.0,)], "bias double")).collect())
     assert found == [("u", 0.0, 0.5), ("u", 0.0, 0.5), ("v", 1.0, 0.731059), ("w", 1.0, 0.731059)]
+
+
+def test_click_fit_equals_one_on_plain_rows(spark):
+    """Histories kept once per user give the model that a row of features per example gives."""
+    # Made-up users: items (target weight, history weight, impressions, label in training).
+    rng = np.random.default_rng(1)
+    users, rows = [], []
+    for u in range(60):
+        items = [(int(i), 10 + int(i), float(rng.integers(0, 4)), int(rng.random() < 0.2 + 0.06 * i)) for i in rng.choice(10, rng.integers(1, 7), replace=False)]
+        users.append((str(u), *[list(c) for c in zip(*[(str(t), t, h, s, y, None) for t, h, s, y in items])]))
+        rows += [(float(y), Vectors.sparse(20, {t: 1.0} | {h2: s2 for _, h2, s2, _ in items if h2 != h and s2})) for t, h, _, y in items]
+    schema = "hid string, vid array<string>, target array<int>, history array<int>, seen array<double>, train array<int>, test array<int>"
+    (weights, bias), = ml.fit_click_model(spark.createDataFrame(users, schema).repartition(3), reg=0.05, budgets=[100])
+    plain = LogisticRegression(regParam=0.05, maxIter=200, tol=1e-9).fit(spark.createDataFrame(rows, ["label", "features"]))
+    assert np.allclose(weights[:20], plain.coefficients.toArray(), atol=5e-3) and abs(bias - plain.intercept) < 5e-3
+
+
+def test_click_examples_hold_a_history_once(spark, tiny):
+    users = ml.click_examples(spark, tiny)
+    played = recommender.impression_labels(spark, tiny).select("hid", "vid").distinct().count()
+    assert users.selectExpr("sum(size(history))").first()[0] <= played and users.count() == users.select("hid").distinct().count()
+
+
+def test_sample_lines_are_written_once_and_scored_where_read(spark, tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "shared_dir", lambda _: str(tmp_path))
+    stored, materialize = [], workspace.materialize
+    monkeypatch.setattr(ml, "materialize", lambda df, name="stage": stored.append(name) or materialize(df, name))
+    scored = ml.wide_model_scoring(spark, tiny).count()
+    texts = {os.path.dirname(f) for f in glob.glob(str(tmp_path / "**" / "part-*.txt*"), recursive=True)}
+    assert spark.read.text(sorted(texts)).count() == scored > 0 and not stored
+
+
+def test_sample_numbers_that_do_not_parse_are_null(spark):
+    # Made-up lines: text for a number, a number out of range, and a label that is no number.
+    lines = spark.createDataFrame([("1 2:x:1.5 +3:9999999999:no%a%b",), ("yes 99999999999:2:3",)], "value string")
+    found = [(r.id, r.label, [tuple(f) for f in r.features]) for r in parse_sample_lines(lines).collect()]
+    assert found == [("b", 1.0, [(1, None, 1.5), (2, 9999999998, None)]), ("none", None, [(None, 1, 3.0)])]
