@@ -94,3 +94,11 @@ def test_catalog_tokens_and_nulls(spark):
     assert out["7"].category_tokens == ["a", "b", "c"] and out["7"].tag_tokens == []
     assert out["8"].category_tokens == [] and out["8"].tag_tokens == ["t1", "t2", "t1"]
     assert out["8"].issueyear is None and out["8"].score is None
+
+
+def test_batch_job_finds_candidates_once(spark, tiny, tmp_path, monkeypatch):
+    calls, candidates = [], recommender.recommendation_candidates
+    monkeypatch.setattr(recommender, "recommendation_candidates", lambda *a, **k: calls.append(1) or candidates(*a, **k))
+    rows = {r.output: r.rows for r in recommender.recommender_batch_job(spark, tiny, str(tmp_path)).collect()}
+    stored = spark.read.parquet(str(tmp_path / "candidates"))
+    assert len(calls) == 1 and rows["scoring"] == stored.select("hid", "vid").distinct().count() > 0
