@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,6 +80,26 @@ def test_lists_of_seeds_are_merged_once():
     assert [*found.itertuples(index=False, name=None)] == [("u", 1, "c", 0.7, 1), ("u", 1, "e", 0.5, 2), ("v", 2, "b", 0.9, 1), ("v", 2, "c", 0.5, 2)]
 
 
+def test_lists_are_judged_where_they_are_merged(spark, tiny, monkeypatch):
+    """Recommended pairs, by far the most rows of a backtest, are counted in their task; a user's rows stay together."""
+    # Made-up seeds and later plays (no hour): u is recommended c twice, w has no list, and x no later plays.
+    seeds = [("u", 1, "a", "tv"), ("u", 2, "b", "tv"), ("v", 2, "a", "tv"), ("w", 3, "d", "tv"), ("x", 1, "a", "tv")]
+    later = [("u", None, "c", None), ("u", None, "z", None), ("v", None, "f", None), ("w", None, "c", None), ("y", None, "c", None)]
+    columns = ["hid", "hour", "vid", "videotype"]
+    rows = pa.Table.from_pylist([dict(zip(columns, r)) for r in seeds + later])
+    lists = pa.table({"seed": ["a", "b"], "vids": [["e", "c"], ["c", "f"]], "scores": [[0.9, 0.5], [0.7, 0.5]]})
+    for size in (1, 2, 100):
+        monkeypatch.setattr(recommender, "SEEDS_PER_GROUP", size)
+        counts = recommender._judge_lists(rows, lists, (1, 2)).to_pandas().sum().to_dict()
+        assert counts == {"users": 2, "relevant": 3, "recommended_1": 3, "hits_1": 1, "users_hit_1": 1, "recommended_2": 5, "hits_2": 1, "users_hit_2": 1}
+    assert recommender._judge_lists(rows, lists.slice(0, 0), (1, 2)).to_pandas().sum().sum() == 0
+
+    seen, candidates = [], recommender.recommendation_candidates
+    monkeypatch.setattr(recommender, "recommendation_candidates", lambda *a, **k: seen.append(candidates(*a, **k)) or seen[-1])
+    recommender.recommendation_backtest(spark, tiny)
+    assert len(seen) == 1 and not {"hid", "vid"} & set(seen[0].columns)
+
+
 def test_catalog_tokens_and_nulls(spark):
     # Made-up catalog lines for the test: padding, missing markers, empty tokens.
     from vireo.sources.catalog import CATALOG_COLUMNS, typed_catalog
