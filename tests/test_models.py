@@ -52,6 +52,23 @@ def test_click_fit_equals_one_on_plain_rows(spark):
     assert np.allclose(weights[:20], plain.coefficients.toArray(), atol=5e-3) and abs(bias - plain.intercept) < 5e-3
 
 
+def test_fit_reads_bytes_of_the_training_period(spark):
+    # Made-up users: the first has one item that was only played later.
+    users = spark.createDataFrame([([1, 2], [11, 12], [3.0, 0.0], [1, None]), ([4], [14], [0.0], [0])], "target array<int>, history array<int>, seen array<double>, train array<int>")
+    rows = ml._training_bytes(users.coalesce(1), True).collect()
+    found = [[np.frombuffer(r[name], kind).tolist() for name, kind in ml.TRAINING_BYTES.items()] for r in rows]
+    assert sorted(found) == [[[1], [11], [1], [1.0]], [[4], [14], [0], [0.0]]]
+
+
+def test_checkpoints_are_scored_once(spark, tiny, capsys):
+    """Ranking reads the scores several times, so they are stored and not found anew each time."""
+    scores = ml.click_checkpoint_scores(spark, tiny)
+    scores.explain()
+    assert "MapInArrow" not in capsys.readouterr().out
+    examples = recommender.impression_labels(spark, tiny).groupBy("hid").pivot("split", ["train", "test"]).count().filter("train > 0").selectExpr("sum(test)").first()[0]
+    assert {r.checkpoint: r["count"] for r in scores.groupBy("checkpoint").count().collect()} == {f"ckpt-{n:04d}": examples for n in ml.CHECKPOINT_ITERATIONS}
+
+
 def test_click_examples_hold_a_history_once(spark, tiny):
     users = ml.click_examples(spark, tiny)
     played = recommender.impression_labels(spark, tiny).select("hid", "vid").distinct().count()
